@@ -13,16 +13,17 @@ ITEM_FIELDS = [("item_id", "item_id"), ("name", "item_name"), ("price", "item_pr
 LINE_COLUMNS = ORDER_HEADER + [alias for _, alias in ITEM_FIELDS]
 
 
-def flatten_order_lines(orders: DataFrame) -> DataFrame:
+def flatten_order_lines(orders: DataFrame, *extra: str) -> DataFrame:
     """One row per element of ``items``; a null or empty array gives no row.
 
     The order header columns are repeated on every line, the five item fields are
     lifted to ``item_*`` columns and the nested ``details`` is left out.  ``explode``
     is a generator inside the same stage: no shuffle.
     """
-    return (orders.select(*ORDER_HEADER, F.explode("items").alias("_item"))
+    return (orders.select(*ORDER_HEADER, *extra, F.explode("items").alias("_item"))
             .select(*ORDER_HEADER,
-                    *[F.col(f"_item.{field}").alias(alias) for field, alias in ITEM_FIELDS]))
+                    *[F.col(f"_item.{field}").alias(alias) for field, alias in ITEM_FIELDS],
+                    *extra))
 
 
 def latest_order_copies(order_feed: DataFrame) -> DataFrame:

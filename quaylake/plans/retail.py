@@ -59,26 +59,27 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_timestamp", "order_status",
 
 # --- silver clean: typed projections; rules are evaluated on these output columns ---
 
-def typed_customers(bronze: DataFrame) -> DataFrame:
+def typed_customers(bronze: DataFrame, *extra: str) -> DataFrame:
+    """Clean customer columns; ``extra`` bronze columns (e.g. lineage) are carried along."""
     return bronze.select(
         F.col("customer_id").cast("bigint").alias("customer_id"), "customer_name",
         iso_date("date_of_birth").alias("date_of_birth"), "email", "telephone",
-        iso_date("created_date").alias("created_date"))
+        iso_date("created_date").alias("created_date"), *extra)
 
 
-def typed_orders(bronze: DataFrame) -> DataFrame:
+def typed_orders(bronze: DataFrame, *extra: str) -> DataFrame:
     return bronze.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         iso_timestamp("order_timestamp").alias("order_timestamp"),
-        "order_status", "payment_method", "items")
+        "order_status", "payment_method", "items", *extra)
 
 
-def typed_addresses(bronze: DataFrame) -> DataFrame:
+def typed_addresses(bronze: DataFrame, *extra: str) -> DataFrame:
     return bronze.select(
         F.col("customer_id").cast("bigint").alias("customer_id"), "address_line_1", "city",
         "state", F.col("postcode").cast("string").alias("postcode"),
-        iso_date("created_date").alias("created_date"))
+        iso_date("created_date").alias("created_date"), *extra)
 
 
 # --- silver keyed tables ---
