@@ -35,3 +35,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Calendar dates and clock hours of the retail load are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared folder named by the session."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/quaylake/_rdd_checkpoints")
+    return sc.getCheckpointDir()
