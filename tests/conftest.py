@@ -15,6 +15,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("quaylake-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
