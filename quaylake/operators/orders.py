@@ -17,13 +17,22 @@ def flatten_order_lines(orders: DataFrame, *extra: str) -> DataFrame:
     """One row per element of ``items``; a null or empty array gives no row.
 
     The order header columns are repeated on every line, the five item fields are
-    lifted to ``item_*`` columns and the nested ``details`` is left out.  ``explode``
-    is a generator inside the same stage: no shuffle.
+    lifted to ``item_*`` columns and the nested ``details`` is left out.  Each field is
+    taken as its own array (``items.price``, ...) and the lines are generated by a
+    ``posexplode`` of the item ids, so a query that uses only some item fields has the
+    others pruned from the Parquet scan (exploding the whole struct would read every
+    nested field, names and details included).  The generator runs inside the scan's
+    stage: no shuffle.
     """
-    return (orders.select(*ORDER_HEADER, *extra, F.explode("items").alias("_item"))
-            .select(*ORDER_HEADER,
-                    *[F.col(f"_item.{field}").alias(alias) for field, alias in ITEM_FIELDS],
-                    *extra))
+    arrays = orders.select(*ORDER_HEADER, *extra,
+                           *[F.col(f"items.{field}").alias(f"_items_{field}")
+                             for field, _ in ITEM_FIELDS])
+    first, first_alias = ITEM_FIELDS[0]
+    lines = arrays.select("*", F.posexplode(f"_items_{first}").alias("_pos", first_alias))
+    return lines.select(*ORDER_HEADER, first_alias,
+                        *[F.get(f"_items_{field}", F.col("_pos")).alias(alias)
+                          for field, alias in ITEM_FIELDS[1:]],
+                        *extra)
 
 
 def latest_order_copies(order_feed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quaylake.functions.columns import iso_date, iso_timestamp
 from quaylake.operators import changes, orders
-from quaylake.operators.quality import DROP, FAIL, WARN, Rule, RuleSet
+from quaylake.operators.quality import DROP, FAIL, WARN, QualityRuleViolation, Rule, RuleSet
 from quaylake.session import use_utc
 from quaylake.sources import tables
 
@@ -112,6 +112,23 @@ def order_lines(clean_orders: DataFrame) -> DataFrame:
     return orders.flatten_order_lines(clean_orders)
 
 
+def enforce_order_rules(typed: DataFrame) -> None:
+    """Raise on a broken fail rule of orders or order lines, with one aggregate.
+
+    The per-line rule is counted on the items arrays (``size(filter(...))``), which
+    equals counting exploded lines, so the largest table is scanned once for both.
+    """
+    items = F.coalesce(F.col("items"), F.array())
+    line_rule = ORDER_LINE_RULES.rules[0]
+    row = typed.agg(*[F.count_if(~r.passed()).alias(r.name) for r in ORDER_RULES.fail_rules()],
+                    F.sum(F.size(F.filter(items, lambda x: x["item_id"].isNull())))
+                    .alias(line_rule.name)).first()
+    for rules in (ORDER_RULES, ORDER_LINE_RULES):
+        broken = {r.name: int(row[r.name]) for r in rules.fail_rules() if row[r.name]}
+        if broken:
+            raise QualityRuleViolation(rules.table, broken)
+
+
 @dataclass
 class RetailFeeds:
     """The three delivered feeds of a folder of tables, and the silver frames over them.
@@ -159,17 +176,22 @@ class RetailFeeds:
         return self._get("clean_customers", lambda: CUSTOMER_RULES.keep_valid(
             self._checked(CUSTOMER_RULES, typed_customers(self.customer_feed))))
 
+    def _checked_orders(self, typed: DataFrame) -> DataFrame:
+        """Check the order rules and the per-line rule in one pass over the order feed."""
+        if self.enforce:
+            enforce_order_rules(typed)
+        return typed
+
     def clean_orders(self) -> DataFrame:
         return self._get("clean_orders", lambda: ORDER_RULES.keep_valid(
-            self._checked(ORDER_RULES, typed_orders(self.order_feed))))
+            self._checked_orders(typed_orders(self.order_feed))))
 
     def clean_addresses(self) -> DataFrame:
         return self._get("clean_addresses", lambda: ADDRESS_RULES.keep_valid(
             self._checked(ADDRESS_RULES, typed_addresses(self.address_feed))))
 
     def order_lines(self) -> DataFrame:
-        return self._get("order_lines", lambda: self._checked(
-            ORDER_LINE_RULES, order_lines(self.clean_orders())))
+        return self._get("order_lines", lambda: order_lines(self.clean_orders()))
 
     def silver_customers(self) -> DataFrame:
         return self._get("silver_customers", lambda: latest_customers(self.clean_customers()))
