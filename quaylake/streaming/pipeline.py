@@ -209,24 +209,28 @@ class Lakehouse:
 
     # --- the retail flow ------------------------------------------------------------------
 
-    def refresh_customers(self) -> None:
+    def refresh_customers(self, keyed: tuple[str, ...] = ("silver_customers",
+                                                          "customer_history_scd2")) -> None:
+        """Clean customers, then the keyed customer tables named in ``keyed``."""
         self.refresh_clean("bronze_customers", "silver_customers_clean", retail.CUSTOMER_RULES,
                            retail.typed_customers, "customer_id")
-        self.refresh_keyed("silver_customers_clean", "silver_customers",
-                           retail.latest_customers, "customer_id")
-        self.refresh_keyed("silver_customers_clean", "customer_history_scd2",
-                           retail.customer_history, "customer_id")
+        builds = {"silver_customers": retail.latest_customers,
+                  "customer_history_scd2": retail.customer_history}
+        for table in keyed:
+            self.refresh_keyed("silver_customers_clean", table, builds[table], "customer_id")
 
-    def refresh_addresses(self) -> None:
+    def refresh_addresses(self, keyed: bool = True) -> None:
         self.refresh_clean("bronze_addresses", "silver_addresses_clean", retail.ADDRESS_RULES,
                            retail.typed_addresses, "customer_id")
-        self.refresh_keyed("silver_addresses_clean", "silver_addresses",
-                           retail.address_history, "customer_id")
+        if keyed:
+            self.refresh_keyed("silver_addresses_clean", "silver_addresses",
+                               retail.address_history, "customer_id")
 
-    def refresh_orders(self) -> None:
+    def refresh_orders(self, lines: bool = True) -> None:
         self.refresh_clean("bronze_orders", "silver_orders_clean", retail.ORDER_RULES,
                            retail.typed_orders, "order_id")
-        self.refresh_order_lines()
+        if lines:
+            self.refresh_order_lines()
 
     def refresh_gold(self) -> None:
         """Replace the two gold tables from snapshots of the silver tables."""
@@ -294,56 +298,56 @@ def bronze_addresses_job(spark: SparkSession, root: str) -> DataFrame:
     return lake.read("bronze_addresses").select(*BRONZE_ADDRESS_COLUMNS)
 
 
-def _customers(spark: SparkSession, root: str, job: str) -> Lakehouse:
+def _customers(spark: SparkSession, root: str, job: str, keyed: tuple[str, ...]) -> Lakehouse:
     lake = _fresh(spark, job)
     lake.load_bronze("bronze_customers", feed_stream(spark, root, tables.CUSTOMER_FEED))
-    lake.refresh_customers()
+    lake.refresh_customers(keyed)
     return lake
 
 
-def _addresses(spark: SparkSession, root: str, job: str) -> Lakehouse:
+def _addresses(spark: SparkSession, root: str, job: str, keyed: bool) -> Lakehouse:
     lake = _fresh(spark, job)
     lake.load_bronze("bronze_addresses", feed_stream(spark, root, tables.ADDRESS_FEED),
                      "ingestion_date")
-    lake.refresh_addresses()
+    lake.refresh_addresses(keyed)
     return lake
 
 
-def _orders(spark: SparkSession, root: str, job: str) -> Lakehouse:
+def _orders(spark: SparkSession, root: str, job: str, lines: bool) -> Lakehouse:
     lake = _fresh(spark, job)
     lake.load_bronze("bronze_orders", feed_stream(spark, root, tables.ORDER_FEED))
-    lake.refresh_orders()
+    lake.refresh_orders(lines)
     return lake
 
 
 def silver_customers_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _customers(spark, root, "silver_customers_clean")
+    lake = _customers(spark, root, "silver_customers_clean", ())
     return lake.read("silver_customers_clean").select(*retail.CUSTOMER_COLUMNS)
 
 
 def silver_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _customers(spark, root, "silver_customers")
+    lake = _customers(spark, root, "silver_customers", ("silver_customers",))
     return lake.read("silver_customers").select(*retail.CUSTOMER_COLUMNS)
 
 
 def silver_addresses_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _addresses(spark, root, "silver_addresses_clean")
+    lake = _addresses(spark, root, "silver_addresses_clean", False)
     return lake.read("silver_addresses_clean").select(*retail.ADDRESS_COLUMNS)
 
 
 def silver_addresses_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _addresses(spark, root, "silver_addresses")
+    lake = _addresses(spark, root, "silver_addresses", True)
     return lake.read("silver_addresses").select(*retail.ADDRESS_COLUMNS, "__START_AT",
                                                 "__END_AT")
 
 
 def silver_orders_clean_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _orders(spark, root, "silver_orders_clean")
+    lake = _orders(spark, root, "silver_orders_clean", False)
     return lake.read("silver_orders_clean").select(*retail.ORDER_COLUMNS)
 
 
 def silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    lake = _orders(spark, root, "silver_orders")
+    lake = _orders(spark, root, "silver_orders", True)
     return lake.read("silver_orders").select(*retail.orders.LINE_COLUMNS)
 
 
