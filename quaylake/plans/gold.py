@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quaylake.functions.columns import label_key, line_amount, order_value
 from quaylake.plans.retail import SILVER_CTES_SQL, RetailFeeds
 from quaylake.session import new_run_dir
-from quaylake.sources.tables import replace_table
+from quaylake.sources.tables import publish_checked
 
 SUMMARY_COLUMNS = ["customer_id", "customer_name", "date_of_birth", "telephone", "email",
                    "address_line_1", "city", "state", "postcode"]
@@ -196,17 +196,23 @@ def build_customer_order_summary(feeds: RetailFeeds) -> DataFrame:
 
 
 def customer_order_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh the customer summary table and return it."""
-    feeds = RetailFeeds(spark, root, enforce=True)
+    """Refresh the customer summary table and return it.
+
+    The fail rules of the three feeds are counted inside the summary's own pass; the
+    table is published only when none was broken.
+    """
+    feeds = RetailFeeds(spark, root, checks="during")
     out = new_run_dir(spark, "customer_order_summary")
-    return replace_table(build_customer_order_summary(feeds), out)
+    return publish_checked(build_customer_order_summary(feeds), f"{out}/table",
+                           feeds.raise_on_failures)
 
 
 def gold_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the daily sales summary table (line counts) and return it."""
-    feeds = RetailFeeds(spark, root, enforce=True)
+    feeds = RetailFeeds(spark, root, checks="during")
     out = new_run_dir(spark, "gold_sales_summary")
-    return replace_table(daily_sales(feeds.order_lines()), out)
+    return publish_checked(daily_sales(feeds.order_lines()), f"{out}/table",
+                           feeds.raise_on_failures)
 
 
 def daily_sales_distinct_orders_job(spark: SparkSession, root: str) -> DataFrame:

@@ -118,33 +118,49 @@ def enforce_order_rules(typed: DataFrame) -> None:
     The per-line rule is counted on the items arrays (``size(filter(...))``), which
     equals counting exploded lines, so the largest table is scanned once for both.
     """
-    items = F.coalesce(F.col("items"), F.array())
-    line_rule = ORDER_LINE_RULES.rules[0]
-    row = typed.agg(*[F.count_if(~r.passed()).alias(r.name) for r in ORDER_RULES.fail_rules()],
-                    F.sum(F.size(F.filter(items, lambda x: x["item_id"].isNull())))
-                    .alias(line_rule.name)).first()
+    row = typed.agg(*fail_rule_counts(ORDER_RULES), *line_rule_counts()).first()
     for rules in (ORDER_RULES, ORDER_LINE_RULES):
         broken = {r.name: int(row[r.name]) for r in rules.fail_rules() if row[r.name]}
         if broken:
             raise QualityRuleViolation(rules.table, broken)
 
 
+def fail_rule_counts(rules: RuleSet) -> list:
+    """Aggregate expressions counting violations of each fail rule of ``rules``."""
+    return [F.count_if(~r.passed()).alias(r.name) for r in rules.fail_rules()]
+
+
+def line_rule_counts() -> list:
+    """The per-line fail rule counted on order rows (elements with a null item id)."""
+    items = F.coalesce(F.col("items"), F.array())
+    return [F.coalesce(F.sum(F.size(F.filter(items, lambda x: x["item_id"].isNull()))),
+                       F.lit(0)).alias(ORDER_LINE_RULES.rules[0].name)]
+
+
 @dataclass
 class RetailFeeds:
     """The three delivered feeds of a folder of tables, and the silver frames over them.
 
     Frames are built lazily and memoised per instance, so a job that needs the same
-    frame twice plans it once.  ``enforce=True`` checks the fail rules of a table the
-    first time it is used (one aggregate per table) and raises before anything
-    downstream runs.
+    frame twice plans it once.  ``checks`` says when the fail rules are checked:
+
+    * ``"none"``: not at all (exploration over data already validated);
+    * ``"before"``: one aggregate per table the first time it is used, raising before
+      anything downstream runs;
+    * ``"during"``: counted with ``DataFrame.observe`` inside the job's own pass, so no
+      table is scanned twice; the job stages its output, calls ``raise_on_failures``
+      and publishes only when no fail rule was broken.
     """
 
     spark: SparkSession
     root: str
-    enforce: bool = False
+    checks: str = "none"
     _memo: dict = field(default_factory=dict, repr=False)
+    _observed: list = field(default_factory=list, repr=False)
 
     def __post_init__(self):
+        if self.checks not in ("none", "before", "during"):
+            raise ValueError(f"unknown checks mode {self.checks!r}")
         use_utc(self.spark)
 
     def _get(self, name, build):
@@ -167,9 +183,27 @@ class RetailFeeds:
     def order_feed(self) -> DataFrame:
         return self.table(tables.ORDER_FEED)
 
+    def _observe(self, df: DataFrame, sets: tuple[RuleSet, ...], exprs: list) -> DataFrame:
+        from pyspark.sql import Observation
+        obs = Observation(f"fail_rules_{len(self._observed)}_{sets[0].table}")
+        self._observed.append((sets, obs))
+        return df.observe(obs, *exprs)
+
+    def raise_on_failures(self) -> None:
+        """After the job's action: raise if any observed fail rule was broken."""
+        for sets, obs in self._observed:
+            counts = obs.get
+            for rules in sets:
+                broken = {r.name: int(counts[r.name]) for r in rules.fail_rules()
+                          if counts.get(r.name)}
+                if broken:
+                    raise QualityRuleViolation(rules.table, broken)
+
     def _checked(self, rules: RuleSet, df: DataFrame) -> DataFrame:
-        if self.enforce:
+        if self.checks == "before":
             rules.enforce(df)
+        elif self.checks == "during":
+            df = self._observe(df, (rules,), fail_rule_counts(rules))
         return df
 
     def clean_customers(self) -> DataFrame:
@@ -178,8 +212,11 @@ class RetailFeeds:
 
     def _checked_orders(self, typed: DataFrame) -> DataFrame:
         """Check the order rules and the per-line rule in one pass over the order feed."""
-        if self.enforce:
+        if self.checks == "before":
             enforce_order_rules(typed)
+        elif self.checks == "during":
+            typed = self._observe(typed, (ORDER_RULES, ORDER_LINE_RULES),
+                                  fail_rule_counts(ORDER_RULES) + line_rule_counts())
         return typed
 
     def clean_orders(self) -> DataFrame:

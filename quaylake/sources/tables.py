@@ -52,3 +52,27 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish_checked(df: DataFrame, path: str, check) -> DataFrame:
+    """Write ``df`` to a staging folder, run ``check()``, then move it to ``path``.
+
+    ``check`` raises to refuse the result; the staged files, made by this call, are
+    then removed and nothing appears at ``path``.  The move is a rename on file systems
+    and HDFS.
+    """
+    from pyarrow import fs as pafs
+    staged = f"{path.rstrip('/')}._staged"
+    df.write.mode("overwrite").parquet(staged)
+    if "://" in staged:
+        filesystem, staged_path = pafs.FileSystem.from_uri(staged)
+        _, final_path = pafs.FileSystem.from_uri(path)
+    else:
+        filesystem, staged_path, final_path = pafs.LocalFileSystem(), staged, path
+    try:
+        check()
+    except Exception:
+        filesystem.delete_dir(staged_path)
+        raise
+    filesystem.move(staged_path, final_path)
+    return df.sparkSession.read.parquet(path)
