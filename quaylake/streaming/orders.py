@@ -128,18 +128,37 @@ def streaming_hourly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
+FIRST_ARRIVAL_SCHEMA = ("order_id bigint, customer_id bigint, order_status string, "
+                        "payment_method string, source_file string, _batch int")
+LATE_ROW_SCHEMA = ("order_id bigint, order_timestamp timestamp, source_file string, "
+                   "watermark timestamp, lag_seconds bigint, _batch int")
+
+
+def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a batch-partitioned result with its declared schema; empty if nothing was written.
+
+    A micro-batch that yields no row writes no file, so the schema cannot be inferred.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path).drop(BATCH)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], schema).drop(BATCH)
+
+
 def streaming_dedup_orders_job(spark: SparkSession, root: str) -> DataFrame:
     from quaylake.session import new_run_dir
     run = new_run_dir(spark, "streaming_dedup_orders")
     first_arrivals(_order_stream(spark, root), f"{run}/table", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table").drop(BATCH)
+    return read_result(spark, f"{run}/table", FIRST_ARRIVAL_SCHEMA)
 
 
 def streaming_late_orders_job(spark: SparkSession, root: str) -> DataFrame:
     from quaylake.session import new_run_dir
     run = new_run_dir(spark, "streaming_late_orders")
     late_rows(_order_stream(spark, root), f"{run}/table", f"{run}/state", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table").drop(BATCH)
+    return read_result(spark, f"{run}/table", LATE_ROW_SCHEMA)
 
 
 # --- reference SQL (DuckDB) for the tests ------------------------------------------------------
