@@ -146,3 +146,25 @@ def test_load_alerts_later_cutoff_and_guard(spark, sf001):
     assert ("all", "nothing_copied") in alerts
     with pytest.raises(manifest.NoFilesCopied):
         manifest.empty_load_guard_job(spark, sf001, "2030-01-01 00:00:00")
+
+
+def test_list_store_lists_keys_sizes_and_times(spark, tmp_path):
+    import os
+    root = tmp_path / "store"
+    files = {"source_files/customers/customers_1.json": b'{"customer_id": 1}\n',
+             "source_files/addresses/addresses_a b.csv": b"customer_id\r\n7\r\n",
+             "archive_files/orders/orders_0.json": b"{}\n"}
+    for key, body in files.items():
+        path = root / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(body)
+        os.utime(path, (1735689600, 1735689600))
+    rows = {r["object_key"]: r for r in manifest.list_store(spark, str(root)).collect()}
+    assert set(rows) == set(files)
+    for key, body in files.items():
+        assert rows[key]["size_bytes"] == len(body)
+        assert rows[key]["last_modified"] == dt.datetime(2025, 1, 1)
+    feeds = {r["object_key"]: r["feed"]
+             for r in manifest.file_manifest(manifest.list_store(spark, str(root))).collect()}
+    assert feeds == {"source_files/customers/customers_1.json": "customers",
+                     "source_files/addresses/addresses_a b.csv": "addresses"}
