@@ -176,7 +176,10 @@ class Lakehouse:
             changes = (self.spark.read.parquet(self.path(log))
                        .where(F.col(BUCKET).isin(touched)).drop(BATCH, BUCKET))
             out = build(changes).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # One row per key after the build, so grouping the rows by bucket is even and
+            # gives each rewritten bucket one file instead of one per task.
+            (out.repartition(BUCKET).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.path(target)))
 
         stream = self._stream(log, self.spark.read.parquet(self.path(log)).schema)

@@ -4,7 +4,7 @@ from quaylake.plans import identity
 
 
 def brute_force(rows):
-    """Union-find over every pair of rows (the reference for small inputs)."""
+    """Union-find over every pair of rows: the expected answer for small inputs."""
     ids = sorted({r[0] for r in rows if r[0] is not None})
     parent = {i: i for i in ids}
 
