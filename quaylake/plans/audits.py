@@ -356,8 +356,8 @@ _TYPED_FEEDS_SQL = r"""
 """
 
 QUALITY_RULE_METRICS_SQL = SILVER_CTES_SQL + _TYPED_FEEDS_SQL + """
-SELECT t AS table_name, r AS rule, a AS action, count_if(ok) AS passed_records,
-       count_if(NOT ok) AS failed_records
+SELECT t AS table_name, r AS rule, a AS action, CAST(count_if(ok) AS BIGINT) AS passed_records,
+       CAST(count_if(NOT ok) AS BIGINT) AS failed_records
 FROM checks GROUP BY t, r, a
 """
 
@@ -374,7 +374,7 @@ RULE_METRICS_BY_DELIVERY_SQL = SILVER_CTES_SQL + _TYPED_FEEDS_SQL + """
   UNION SELECT DISTINCT source_file, 'silver_addresses_clean' FROM address_feed
 ), rules AS (SELECT DISTINCT t, r, a FROM checks)
 SELECT fl.source_file, fl.t AS table_name, rules.r AS rule, rules.a AS action,
-       count(c.ok) AS evaluated, count_if(NOT c.ok) AS failed
+       count(c.ok) AS evaluated, CAST(count_if(NOT c.ok) AS BIGINT) AS failed
 FROM files fl JOIN rules ON fl.t = rules.t
 LEFT JOIN checks c ON c.f = fl.source_file AND c.r = rules.r
 GROUP BY ALL
@@ -440,15 +440,17 @@ SELECT CASE WHEN p IS NULL OR p = '' THEN 'missing'
             WHEN regexp_matches(p, '^\s*([0-9]{5}|[0-9]{4}|[0-9]{5}-[0-9]{4})\s*$') THEN 'padded'
             ELSE 'other' END AS class,
        count(*) AS rows, count(DISTINCT customer_id) AS customers,
-       count_if(coalesce(length(p) = 5, false)) AS passes_rule
+       CAST(count_if(coalesce(length(p) = 5, false)) AS BIGINT) AS passes_rule
 FROM (SELECT customer_id, CAST(postcode AS VARCHAR) AS p FROM address_feed)
 GROUP BY 1
 """
 
 CONTACT_COMPLETENESS_SQL = """
-SELECT source_file, count(*) AS rows, count_if(customer_name IS NULL) AS missing_name,
-       count_if(email IS NULL) AS missing_email, count_if(telephone IS NULL) AS missing_telephone,
-       count_if(coalesce(length(telephone) < 10, false)) AS short_telephone,
+SELECT source_file, count(*) AS rows,
+       CAST(count_if(customer_name IS NULL) AS BIGINT) AS missing_name,
+       CAST(count_if(email IS NULL) AS BIGINT) AS missing_email,
+       CAST(count_if(telephone IS NULL) AS BIGINT) AS missing_telephone,
+       CAST(count_if(coalesce(length(telephone) < 10, false)) AS BIGINT) AS short_telephone,
        count_if(customer_name IS NOT NULL AND email IS NOT NULL
                 AND coalesce(length(telephone) >= 10, false)) / count(*) AS complete_share
 FROM customer_feed GROUP BY source_file
