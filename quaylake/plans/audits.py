@@ -26,8 +26,7 @@ def _line_rule_counts(orders: DataFrame, *keys: str) -> DataFrame:
     rule = retail.ORDER_LINE_RULES.rules[0]
     counted = orders.groupBy(*keys).agg(
         F.sum(F.size(items)).cast("bigint").alias("_n"),
-        F.sum(F.size(F.filter(items, lambda x: x["item_id"].isNull()))).cast("bigint")
-        .alias("_f"))
+        *[c.cast("bigint").alias("_f") for c in retail.line_rule_counts()])
     return counted.select(*keys, F.lit(retail.ORDER_LINE_RULES.table).alias("table_name"),
                           F.lit(rule.name).alias("rule"), F.lit(rule.action).alias("action"),
                           F.coalesce("_n", F.lit(0).cast("bigint")).alias("_total"),

@@ -69,17 +69,20 @@ def daily_sales(lines: DataFrame, distinct_orders: bool = False) -> DataFrame:
 def state_sales(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """Revenue, orders and customers per state of each buyer's current address.
 
-    Current addresses are one row per customer; the line table is joined to them, then
-    aggregated by state.  Spark plans the join as a shuffle on customer_id (or a
-    broadcast when AQE measures the address side as small); AQE's skew-join handling
-    splits the hot customer's partition.
+    Lines are first reduced to one row per (customer, order) with map-side partial
+    sums, then joined to the current addresses (one row per customer) and aggregated by
+    state; distinct orders stay exact because the order id is kept.  Spark plans the
+    join as a shuffle on customer_id, or a broadcast when AQE measures the address side
+    as small; AQE's skew-join handling splits a hot customer's partition.
     """
-    joined = lines.join(addresses.select("customer_id", "state"), "customer_id", "inner")
+    per_order = (lines.groupBy("customer_id", "order_id")
+                 .agg(F.sum("item_quantity").alias("_units"),
+                      F.sum(line_amount("item_quantity", "item_price")).alias("_revenue")))
+    joined = per_order.join(addresses.select("customer_id", "state"), "customer_id", "inner")
     return (joined.groupBy("state")
             .agg(F.count_distinct("order_id").alias("orders"),
                  F.count_distinct("customer_id").alias("customers"),
-                 F.sum("item_quantity").alias("units"),
-                 F.sum(line_amount("item_quantity", "item_price")).alias("revenue")))
+                 F.sum("_units").alias("units"), F.sum("_revenue").alias("revenue")))
 
 
 def category_daily_revenue(lines: DataFrame) -> DataFrame:
