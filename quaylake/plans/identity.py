@@ -33,9 +33,11 @@ def contact_links(customer_feed: DataFrame) -> DataFrame:
                                  .alias("k")))
             .where(F.col("k").isNotNull()).distinct())
     roots = keys.groupBy("k").agg(F.min("customer_id").alias("root"))
-    star = (keys.join(roots, "k").where(F.col("customer_id") != F.col("root"))
-            .select(F.col("customer_id").alias("a"), F.col("root").alias("b")))
-    return star.unionByName(star.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    star = keys.join(roots, "k").where(F.col("customer_id") != F.col("root"))
+    both_ways = F.array(
+        F.struct(F.col("customer_id").alias("a"), F.col("root").alias("b")),
+        F.struct(F.col("root").alias("a"), F.col("customer_id").alias("b")))
+    return star.select(F.inline(both_ways)).distinct()
 
 
 def connected_components(vertices: DataFrame, links: DataFrame,
