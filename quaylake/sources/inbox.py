@@ -16,11 +16,15 @@ parsing is built-in Spark expressions, so it runs in the scan's stage on the exe
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.functions.columns import iso_date
+from quaylake.session import use_utc
 from quaylake.sources.manifest import FEED_PATTERNS, feed_of, glob_regex
+from quaylake.sources.tables import DELIVERY_LINES, read_table
 
 CUSTOMER_JSON_FIELDS = [("customer_id", "bigint"), ("customer_name", "string"),
                         ("date_of_birth", "string"), ("telephone", "string"),
@@ -224,44 +228,42 @@ def infer_feed_types(lines: DataFrame) -> DataFrame:
 # --- jobs -------------------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    from quaylake.sources.tables import DELIVERY_LINES, read_table
     return read_table(spark, root, DELIVERY_LINES)
 
 
 def _now():
-    import datetime as dt
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def hinted_fields(lines: DataFrame, hints: dict[str, str],
-                  order: list[str]) -> list[tuple[str, str]]:
+                  declared: list[tuple[str, str]]) -> list[tuple[str, str]]:
     """Column types inferred from the lines, with ``hints`` pinning named columns.
 
+    The ``declared`` columns always appear, in their order, typed by inference when the
+    data holds them (else by the declaration); columns found beyond them follow, sorted.
     Inference is one aggregate (one row per column), so collecting its result is
     bounded by the column count.  Hinted columns may be absent from the data.
     """
     inferred = {r["column_name"]: r["data_type"] for r in infer_json_types(lines).collect()}
     inferred.update(hints)
-    names = [c for c in order if c in inferred] + sorted(set(inferred) - set(order))
-    return [(n, inferred[n]) for n in names]
+    fields = [(name, inferred.get(name, dtype)) for name, dtype in declared]
+    known = {name for name, _ in declared}
+    return fields + [(n, inferred[n]) for n in sorted(set(inferred) - known)]
 
 
 def ingest_json_job(spark: SparkSession, root: str) -> DataFrame:
-    from quaylake.session import use_utc
     use_utc(spark)
     return ingest_json(feed_lines(_lines(spark, root), "customers"), CUSTOMER_JSON_FIELDS, _now())
 
 
 def schema_hints_job(spark: SparkSession, root: str) -> DataFrame:
-    from quaylake.session import use_utc
     use_utc(spark)
     lines = feed_lines(_lines(spark, root), "orders")
-    fields = hinted_fields(lines, {"items": ITEMS_TYPE}, [n for n, _ in ORDER_JSON_FIELDS])
+    fields = hinted_fields(lines, {"items": ITEMS_TYPE}, ORDER_JSON_FIELDS)
     return ingest_json(lines, fields, _now())
 
 
 def ingest_csv_job(spark: SparkSession, root: str) -> DataFrame:
-    from quaylake.session import use_utc
     use_utc(spark)
     return ingest_csv(feed_lines(_lines(spark, root), "addresses"), ADDRESS_CSV_TYPES, _now())
 

@@ -44,16 +44,6 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as a Parquet table at ``path``, replacing it, and return a read of it.
-
-    The written table cuts the lineage of the plan that produced it; readers see only
-    the stored rows.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def publish_checked(df: DataFrame, path: str, check) -> DataFrame:
     """Write ``df`` to a staging folder, run ``check()``, then move it to ``path``.
 

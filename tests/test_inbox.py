@@ -66,8 +66,8 @@ def test_corrupt_lines(spark):
 
 def test_schema_hints_keep_nested_items(spark):
     ls = inbox.feed_lines(lines(spark), "orders")
-    fields = inbox.hinted_fields(ls, {"items": inbox.ITEMS_TYPE},
-                                 [n for n, _ in inbox.ORDER_JSON_FIELDS])
+    fields = inbox.hinted_fields(ls, {"items": inbox.ITEMS_TYPE}, inbox.ORDER_JSON_FIELDS)
+    assert [n for n, _ in fields][:6] == [n for n, _ in inbox.ORDER_JSON_FIELDS]
     assert dict(fields)["order_id"] == "bigint" and dict(fields)["items"] == inbox.ITEMS_TYPE
     rows = {r["order_id"]: r for r in inbox.ingest_json(ls, fields, dt.datetime(2025, 1, 1)).collect()}
     assert rows[5]["items"][0]["details"]["brand"] == "B"
