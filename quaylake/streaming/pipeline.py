@@ -154,9 +154,7 @@ class Lakehouse:
                 out = (rules.keep_valid(rows)
                        .withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
                        .withColumn(BATCH, F.lit(batch_id)))
-                # Rebalance by bucket: each bucket's rows go to few files, and AQE splits
-                # the bucket of a hot key instead of sending it to one task.
-                (out.hint("rebalance", BUCKET).write.mode("overwrite")
+                (out.write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic")
                  .partitionBy(BUCKET, BATCH).parquet(self.path(target)))
             finally:
@@ -180,8 +178,8 @@ class Lakehouse:
                        .where(F.col(BUCKET).isin(touched)).drop(BATCH, BUCKET))
             out = build(changes).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
             # One row per key (or version) after the build, so grouping the rows by bucket
-            # is even and gives each rewritten bucket few files instead of one per task.
-            (out.hint("rebalance", BUCKET).write.mode("overwrite")
+            # is even and gives each rewritten bucket one file instead of one per task.
+            (out.repartition(BUCKET).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(BUCKET).parquet(self.path(target)))
 
