@@ -37,6 +37,30 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+FIRST_ARRIVAL_SCHEMA = ("order_id bigint, customer_id bigint, order_status string, "
+                        "payment_method string, source_file string, _batch int")
+LATE_ROW_SCHEMA = ("order_id bigint, order_timestamp timestamp, source_file string, "
+                   "watermark timestamp, lag_seconds bigint, _batch int")
+
+
+LATEST_TIME_SCHEMA = "max_ts timestamp, _batch int"
+
+
+def read_result(spark: SparkSession, path: str, schema: str,
+                keep_batch: bool = False) -> DataFrame:
+    """Read a batch-partitioned result with its declared schema; empty if nothing was written.
+
+    A micro-batch that yields no row writes no file, so the schema cannot be inferred.
+    """
+    try:
+        df = spark.read.schema(schema).parquet(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        df = spark.createDataFrame([], schema)
+    return df if keep_batch else df.drop(BATCH)
+
+
 def hourly_sales(orders: DataFrame, target: str, checkpoint: str) -> None:
     """Rows, units and revenue per UTC clock hour of order time, maintained as a stream."""
     ts = iso_timestamp("order_timestamp")
@@ -67,13 +91,10 @@ def first_arrivals(orders: DataFrame, target: str, checkpoint: str) -> None:
             F.col("customer_id").desc_nulls_last())
         first = (batch.where(F.col("order_id").isNotNull())
                  .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols))
-        try:
-            seen = (spark.read.parquet(target).where(F.col(BATCH) < batch_id)
-                    .select("order_id"))
+        if batch_id > 0:
+            seen = (read_result(spark, target, FIRST_ARRIVAL_SCHEMA, keep_batch=True)
+                    .where(F.col(BATCH) < batch_id).select("order_id"))
             first = first.join(seen, "order_id", "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
         _write_partition(first.withColumn(BATCH, F.lit(batch_id)), target)
 
     _run(orders.writeStream.foreachBatch(process), checkpoint)
@@ -89,13 +110,8 @@ def late_rows(orders: DataFrame, target: str, state: str, checkpoint: str) -> No
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("order_id", iso_timestamp("order_timestamp").alias("order_timestamp"),
                             "source_file")
-        try:
-            before = (spark.read.parquet(state).where(F.col(BATCH) < batch_id)
-                      .agg(F.max("max_ts")).first()[0])
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-            before = None
+        before = (read_result(spark, state, LATEST_TIME_SCHEMA, keep_batch=True)
+                  .where(F.col(BATCH) < batch_id).agg(F.max("max_ts")).first()[0])
         per_file = rows.groupBy("source_file").agg(F.max("order_timestamp").alias("file_max"))
         earlier = Window.orderBy("source_file").rowsBetween(Window.unboundedPreceding, -1)
         seen = F.greatest(F.max("file_max").over(earlier), F.lit(before).cast("timestamp"))
@@ -128,25 +144,6 @@ def streaming_hourly_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/table")
 
 
-FIRST_ARRIVAL_SCHEMA = ("order_id bigint, customer_id bigint, order_status string, "
-                        "payment_method string, source_file string, _batch int")
-LATE_ROW_SCHEMA = ("order_id bigint, order_timestamp timestamp, source_file string, "
-                   "watermark timestamp, lag_seconds bigint, _batch int")
-
-
-def read_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a batch-partitioned result with its declared schema; empty if nothing was written.
-
-    A micro-batch that yields no row writes no file, so the schema cannot be inferred.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path).drop(BATCH)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        return spark.createDataFrame([], schema).drop(BATCH)
-
-
 def streaming_dedup_orders_job(spark: SparkSession, root: str) -> DataFrame:
     from quaylake.session import new_run_dir
     run = new_run_dir(spark, "streaming_dedup_orders")
