@@ -79,3 +79,38 @@ def test_two_deliveries_and_a_rerun_equal_one_batch(spark, sf001, tmp_path):
     assert bronze.select("ingestion_timestamp").distinct().count() == 2
     metrics = lake.read_metrics("silver_customers_clean")
     assert metrics.select("batch_id").distinct().count() == 2
+
+
+def test_fail_rule_leaves_the_table_untouched(spark, tmp_path):
+    from quaylake.sources import tables
+    # Made-up customer deliveries; the second holds a row without a customer id.
+    cols = "customer_id long, customer_name string, date_of_birth string, telephone string, " \
+           "email string, created_date string, source_file string"
+    good = [(1, "Ann", "1990-01-01", "+1 5550000001", "a@x", "2024-07-01", "d1.json"),
+            (2, None, "1990-01-01", "+1 5550000002", "b@x", "2024-07-01", "d1.json")]
+    bad = [(None, "Bob", "1990-01-01", "555", None, "2024-07-02", "d2.json"),
+           (3, "Cy", "1990-01-01", "+1 5550000003", "c@x", "2024-07-02", "d2.json")]
+    feeds = str(tmp_path / "feeds")
+    spark.createDataFrame(good, cols).coalesce(1).write.parquet(f"{feeds}/customer_feed.parquet")
+    lake = pipeline.Lakehouse(spark, str(tmp_path / "lake"), buckets=4)
+
+    def run():
+        lake.load_bronze("bronze_customers",
+                         pipeline.feed_stream(spark, feeds, tables.CUSTOMER_FEED))
+        lake.refresh_customers()
+
+    run()
+    before = sorted(tuple(r) for r in lake.read("silver_customers_clean").collect())
+    assert [r[0] for r in before] == [1]
+    spark.createDataFrame(bad, cols).coalesce(1).write.mode("append") \
+        .parquet(f"{feeds}/customer_feed.parquet")
+    with pytest.raises(QualityRuleViolation) as failure:
+        run()
+    assert failure.value.counts == {"valid_cust_id": 1}
+    assert sorted(tuple(r) for r in lake.read("silver_customers_clean").collect()) == before
+    assert [r[0] for r in lake.read("silver_customers").collect()] == [1]
+    metrics = {(r["rule"], r["batch_id"]): r["failed_records"]
+               for r in lake.read_metrics("silver_customers_clean").collect()}
+    assert metrics[("valid_cust_id", 1)] == 1 and metrics[("valid_cust_name", 0)] == 1
+    with pytest.raises(QualityRuleViolation):
+        run()
