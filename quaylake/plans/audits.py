@@ -131,7 +131,13 @@ def orphan_orders(latest_orders: DataFrame, customer_feed: DataFrame) -> DataFra
 
 
 def customers_without_orders(customers: DataFrame, order_feed: DataFrame) -> DataFrame:
-    buyers = order_feed.select("customer_id").where(F.col("customer_id").isNotNull())
+    """Current customers with no delivered order.
+
+    The order side is reduced to distinct buyer ids first (a map-side combined
+    aggregate), so a reseller's many orders become one row before the anti-join.
+    """
+    buyers = (order_feed.select("customer_id").where(F.col("customer_id").isNotNull())
+              .distinct())
     return (customers.join(buyers, "customer_id", "left_anti")
             .select("customer_id", "customer_name", "email", "created_date"))
 
