@@ -50,7 +50,7 @@ def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     Each delivery file is read whole and split on ``\n``, so line numbers are exact
     whatever the file splitting; a delivered file is bounded by the sender's file size.
     """
-    whole = spark.read.option("wholetext", "true").text(paths).select(
+    whole = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_key"), "value")
     body = F.regexp_replace("value", "\n$", "")
     return (whole.where(F.length("value") > 0)

@@ -168,3 +168,18 @@ def test_list_store_lists_keys_sizes_and_times(spark, tmp_path):
              for r in manifest.file_manifest(manifest.list_store(spark, str(root))).collect()}
     assert feeds == {"source_files/customers/customers_1.json": "customers",
                      "source_files/addresses/addresses_a b.csv": "addresses"}
+
+
+def test_read_lines_numbers_lines_per_file(spark, tmp_path):
+    a = tmp_path / "addresses_1.csv"
+    a.write_bytes(b"customer_id,city\r\n1,Town\r\n2,\"Far, Away\"\r\n")
+    b = tmp_path / "customers_1.json"
+    b.write_bytes(b'{"customer_id": 1}\n{"customer_id": 2}')
+    (tmp_path / "empty.json").write_bytes(b"")
+    rows = sorted((r["file_key"].rsplit("/", 1)[-1], r["line_no"], r["line"])
+                  for r in inbox.read_lines(spark, str(tmp_path)).collect())
+    assert rows == [("addresses_1.csv", 1, "customer_id,city\r"),
+                    ("addresses_1.csv", 2, "1,Town\r"),
+                    ("addresses_1.csv", 3, '2,"Far, Away"\r'),
+                    ("customers_1.json", 1, '{"customer_id": 1}'),
+                    ("customers_1.json", 2, '{"customer_id": 2}')]
