@@ -6,8 +6,9 @@ checkpoint each) -> validate into silver clean -> apply changes to the keyed sil
 tables -> flatten order lines -> replace the gold tables.
 
 Each stage is a Spark job; the order is fixed so that nothing writes upstream of a
-stage while it runs.  A failure stops the load: later stages do not run and earlier
-tables keep what they have.
+stage while it runs.  A broken fail rule stops its feed's chain (the failing table
+writes nothing, later stages of that feed and gold are skipped, earlier tables keep what
+they have) and is reported per table in the run report.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylake.operators.quality import QualityRuleViolation
 from quaylake.sources import inbox, manifest, store
 from quaylake.streaming.pipeline import Lakehouse
 
@@ -64,37 +66,62 @@ def ingest_landed(lake: Lakehouse, landing: str, load_time: dt.datetime | None =
         lake.load_bronze(table, stream, time_column, load_time)
 
 
-def refresh_tables(lake: Lakehouse) -> None:
-    """Bring silver and gold up to date from bronze, in dependency order."""
-    lake.refresh_customers()
-    lake.refresh_addresses()
-    lake.refresh_orders()
-    lake.refresh_gold()
+FEED_TABLES = {
+    "customers": ["silver_customers_clean", "silver_customers", "customer_history_scd2"],
+    "addresses": ["silver_addresses_clean", "silver_addresses"],
+    "orders": ["silver_orders_clean", "silver_orders"],
+}
+GOLD_TABLES = ["customer_order_summary", "gold_sales_summary"]
+BRONZE_TABLES = ["bronze_customers", "bronze_orders", "bronze_addresses"]
 
 
-TABLES = ["bronze_customers", "bronze_orders", "bronze_addresses", "silver_customers_clean",
-          "silver_addresses_clean", "silver_orders_clean", "silver_customers",
-          "customer_history_scd2", "silver_addresses", "silver_orders", "customer_order_summary",
-          "gold_sales_summary"]
+def refresh_tables(lake: Lakehouse) -> dict[str, str]:
+    """Bring silver and gold up to date from bronze; return a status per table.
 
-
-def run_report(lake: Lakehouse, run_id: str, files: int) -> DataFrame:
-    """One row per table: its row count after the run."""
-    parts = [lake.read(t).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(t).alias("table_name"), "rows") for t in TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(run_id).alias("run_id"), F.lit(files).cast("bigint")
-                      .alias("files_landed"), "table_name", "rows")
-
-
-def daily_load(lake: Lakehouse, listing: DataFrame, store_root: str, cutoff: str) -> DataFrame:
+    Each feed's silver tables are refreshed in dependency order.  A broken fail rule
+    stops that feed's chain: the failing table writes nothing, the tables after it are
+    skipped, and the other feeds still refresh.  Gold joins all three feeds, so it is
+    refreshed only when every silver table was.
+    """
+    refresh = {"customers": lake.refresh_customers, "addresses": lake.refresh_addresses,
+               "orders": lake.refresh_orders}
+    status: dict[str, str] = {}
+    for feed, feed_tables in FEED_TABLES.items():
+        try:
+            refresh[feed]()
+            status.update({t: "refreshed" for t in feed_tables})
+        except QualityRuleViolation as failure:
+            for t in feed_tables:
+                status[t] = (f"failed: {failure}" if t == failure.table
+                             else "skipped: an upstream table failed")
+    if all(v == "refreshed" for v in status.values()):
+        lake.refresh_gold()
+        status.update({t: "refreshed" for t in GOLD_TABLES})
+    else:
+        status.update({t: "skipped: an upstream table failed" for t in GOLD_TABLES})
+    return status
+
+
+def run_report(lake: Lakehouse, run_id: str, files: int, status: dict[str, str]) -> DataFrame:
+    """One row per table: its status in this run and its row count after the run."""
+    spark = lake.spark
+    rows = []
+    for t in BRONZE_TABLES + [t for ts in FEED_TABLES.values() for t in ts] + GOLD_TABLES:
+        count = lake.read(t).count() if lake.exists(t) else None
+        rows.append((run_id, files, t, status.get(t, "refreshed"), count))
+    return spark.createDataFrame(
+        rows, "run_id string, files_landed bigint, table_name string, status string, rows bigint")
+
+
+def daily_load(lake: Lakehouse, listing: DataFrame, store_root: str, cutoff: str,
+               raise_failures: bool = False) -> DataFrame:
     """Run one delivery: land and archive new files, then refresh every table.
 
     Raises ``NoFilesCopied`` (and refreshes nothing) when no inbox file is newer than
-    ``cutoff``.  Returns the run report; arrival and alert rows are stored under the
-    run's folder.
+    ``cutoff``.  Returns the run report (one row per table, with its status); arrival
+    and alert rows are stored under the run's folder.  With ``raise_failures`` a broken
+    fail rule is raised after the other feeds have been refreshed, so a scheduler sees
+    the run fail.
     """
     run_id = uuid.uuid4().hex
     work = f"{lake.root}/runs/{run_id}"
@@ -103,5 +130,10 @@ def daily_load(lake: Lakehouse, listing: DataFrame, store_root: str, cutoff: str
     moved = store.transfer_new_files(listing, store_root, cutoff, work)
     files = moved.count()
     ingest_landed(lake, f"{store_root.rstrip('/')}/{manifest.LANDING_PREFIX}")
-    refresh_tables(lake)
-    return run_report(lake, run_id, files)
+    status = refresh_tables(lake)
+    report = run_report(lake, run_id, files, status)
+    report.write.parquet(f"{work}/report")
+    failed = {t: s for t, s in status.items() if s.startswith("failed")}
+    if raise_failures and failed:
+        raise RuntimeError(f"daily load {run_id} failed: {failed}")
+    return lake.spark.read.parquet(f"{work}/report")
