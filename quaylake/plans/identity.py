@@ -6,17 +6,19 @@ contact shared by a third of all rows yields one link per id.  Clusters are the
 connected components of these links, found by iterative min-label propagation with
 pointer jumping (each round every id takes the smallest label among itself and its
 neighbours, then the label of its label).  Each round is a pair of joins and a
-grouped ``min`` and is checkpointed to the shared folder to cut lineage; the loop
+grouped ``min``, written as a table in the shared folder to cut lineage; the loop
 ends when no label changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.functions.columns import label_key
-from quaylake.session import ensure_checkpoint_dir
+from quaylake.session import new_run_dir
 from quaylake.sources import tables
 
 
@@ -40,23 +42,33 @@ def contact_links(customer_feed: DataFrame) -> DataFrame:
     return star.select(F.inline(both_ways)).distinct()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame,
+def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str | None = None,
                          max_rounds: int = 64) -> DataFrame:
-    """(id, label) with label the smallest id of the vertex's component."""
-    ensure_checkpoint_dir(vertices.sparkSession)
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    """(id, label) with label the smallest id of the vertex's component.
+
+    Each round's labels are written as a table under ``work_dir`` (the shared folder by
+    default), which cuts the lineage; the number of labels that changed is counted
+    with ``observe`` during that same write, so a round is one job.
+    """
+    spark = vertices.sparkSession
+    work_dir = work_dir or new_run_dir(spark, "connected_components")
+    path = f"{work_dir}/labels_0"
+    vertices.select(F.col("id"), F.col("id").alias("label")).write.parquet(path)
+    labels = spark.read.parquet(path)
+    for round_no in range(1, max_rounds + 1):
         heard = (links.join(labels.withColumnRenamed("id", "b"), "b")
                  .select(F.col("a").alias("id"), "label"))
         stepped = labels.unionByName(heard).groupBy("id").agg(F.min("label").alias("label"))
         jumped = (stepped.join(stepped.select(F.col("id").alias("label"),
                                               F.col("label").alias("via")), "label", "left")
                   .select("id", F.least("label", F.coalesce("via", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+        changes = Observation(f"label_changes_{uuid.uuid4().hex}")
+        path = f"{work_dir}/labels_{round_no}"
+        (jumped.join(labels.withColumnRenamed("label", "old"), "id")
+         .observe(changes, F.count_if(F.col("label") != F.col("old")).alias("changed"))
+         .select("id", "label").write.parquet(path))
+        labels = spark.read.parquet(path)
+        if not changes.get["changed"]:
             return labels
     raise ClustersDidNotConverge(f"labels still changing after {max_rounds} rounds")
 
