@@ -110,11 +110,12 @@ def ingest_tracked_schema_job(spark: SparkSession, root: str) -> DataFrame:
     from quaylake.sources.tables import DELIVERY_LINES, FEED_FILES, read_table
     use_utc(spark)
     lines = inbox.feed_lines(read_table(spark, root, DELIVERY_LINES), "customers")
-    dated = read_table(spark, root, FEED_FILES).select(
-        F.col("object_key").alias("file_key"), F.to_date("last_modified").alias("run_date"))
+    listed = inbox.feed_lines(read_table(spark, root, FEED_FILES)
+                              .withColumnRenamed("object_key", "file_key"), "customers")
+    dated = listed.select("file_key", F.to_date("last_modified").alias("run_date"))
+    # Every listed customer file's date is a run, even when its files hold no lines.
     days = [r["run_date"] for r in
-            dated.join(lines.select("file_key").distinct(), "file_key")
-            .select("run_date").distinct().orderBy("run_date").collect()]
+            dated.select("run_date").distinct().orderBy("run_date").collect()]
     ingest = TrackedSchemaIngest(spark, new_run_dir(spark, "ingest_tracked_schema"),
                                  TRACKED_CUSTOMER_COLUMNS)
     tagged = lines.join(dated, "file_key")
