@@ -8,9 +8,14 @@ listing of any length is handled by the cluster, never paged through on one mach
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quaylake.session import use_utc
+from quaylake.sources.tables import FEED_FILES, read_table
+
 INBOX_PREFIX = "source_files/"
 ARCHIVE_PREFIX = "archive_files/"
 LANDING_PREFIX = "landing/operational_data/"
@@ -26,7 +31,6 @@ FEED_PATTERNS = [
 
 def glob_regex(pattern: str) -> str:
     """A whole-string regular expression for a key pattern whose only wildcard is ``*``."""
-    import re
     return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
 
 
@@ -51,7 +55,6 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     keys are paths relative to ``root``.  Spark's file listing skips empty files and
     names starting with ``_`` or ``.``.
     """
-    import re
     base = root.rstrip("/")
     local = base.split("://", 1)[-1].lstrip("/")
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -128,8 +131,6 @@ DEFAULT_CUTOFF = "2024-12-28 00:00:00"
 
 
 def _listing(spark: SparkSession, root: str) -> DataFrame:
-    from quaylake.session import use_utc
-    from quaylake.sources.tables import FEED_FILES, read_table
     use_utc(spark)
     return read_table(spark, root, FEED_FILES)
 
