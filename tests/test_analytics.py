@@ -86,6 +86,12 @@ def test_sampled_order_audit_is_reproducible_and_sized(spark, sf001):
     k = a.count()
     assert abs(k - n * p) <= 4 * math.sqrt(n * p * (1 - p))
     assert a.select("order_id").distinct().count() == k
+    # The same bound holds on a subset fixed before sampling: the busiest buyer's orders.
+    orders = analytics.RetailFeeds(spark, sf001).latest_orders()
+    top = orders.groupBy("customer_id").count().orderBy(F.desc("count")).first()
+    n_top = top["count"]
+    k_top = a.where(F.col("customer_id") == top["customer_id"]).count()
+    assert abs(k_top - n_top * p) <= 4 * math.sqrt(n_top * p * (1 - p))
 
 
 def test_sessions_split_at_exactly_the_gap(spark):
