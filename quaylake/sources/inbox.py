@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.functions.columns import iso_date
@@ -47,15 +47,27 @@ CSV_FIELD_REGEX = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Text lines of files as (file_key, line_no, line); keys are the file paths.
 
-    Each delivery file is read whole and split on ``\n``, so line numbers are exact
-    whatever the file splitting; a delivered file is bounded by the sender's file size.
+    Files are read in splits like any text input, so a file of any size spreads over
+    many tasks.  Lines are split on ``\n`` only (a CSV line keeps its ``\r``).  A split
+    holds exactly the lines that start inside it, in file order, so a line's number is
+    its position within its split plus the line count of the file's earlier splits:
+    a window per split (bounded by the split size) and a running sum over the small
+    table of per-split counts.
     """
-    whole = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_key"), "value")
-    body = F.regexp_replace("value", "\n$", "")
-    return (whole.where(F.length("value") > 0)
-            .select("file_key", F.posexplode(F.split(body, "\n")).alias("_i", "line"))
-            .select("file_key", (F.col("_i") + 1).cast("int").alias("line_no"), "line"))
+    raw = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_key"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    in_split = Window.partitionBy("file_key", "_block").orderBy("_id")
+    numbered = raw.withColumn("_i", F.row_number().over(in_split))
+    splits = numbered.groupBy("file_key", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy("file_key").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("file_key", "_block",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (numbered.join(offsets, ["file_key", "_block"])
+            .select("file_key", (F.col("_before") + F.col("_i")).cast("int").alias("line_no"),
+                    "line"))
 
 
 def feed_lines(lines: DataFrame, feed: str) -> DataFrame:

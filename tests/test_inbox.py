@@ -183,3 +183,16 @@ def test_read_lines_numbers_lines_per_file(spark, tmp_path):
                     ("addresses_1.csv", 3, '2,"Far, Away"\r'),
                     ("customers_1.json", 1, '{"customer_id": 1}'),
                     ("customers_1.json", 2, '{"customer_id": 2}')]
+
+
+def test_read_lines_across_many_splits(spark, tmp_path):
+    body = "".join(f"line {i:04d},x\r\n" for i in range(1, 301))
+    (tmp_path / "big.csv").write_text(body)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = inbox.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = sorted((r["line_no"], r["line"]) for r in rows)
+    assert got == [(i, f"line {i:04d},x\r") for i in range(1, 301)]
