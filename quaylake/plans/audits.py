@@ -143,6 +143,7 @@ def customers_without_orders(customers: DataFrame, order_feed: DataFrame) -> Dat
 
 
 def customers_without_address(customers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Current customers with no current address; they drop out of the customer summary."""
     return (customers.join(addresses.select("customer_id"), "customer_id", "left_anti")
             .select("customer_id", "customer_name", "created_date"))
 
@@ -174,6 +175,7 @@ POSTCODE_SHAPES = [("five_digits", "[0-9]{5}"), ("four_digits", "[0-9]{4}"),
 
 
 def postcode_class(c) -> F.Column:
+    """Shape class of a postcode: five or four digits, ZIP+4, padded, missing or other."""
     c = F.col(c) if isinstance(c, str) else c
     cls = F.when(c.isNull() | (c == ""), F.lit("missing"))
     for name, shape in POSTCODE_SHAPES:
@@ -183,6 +185,7 @@ def postcode_class(c) -> F.Column:
 
 
 def postcode_quality_report(address_feed: DataFrame) -> DataFrame:
+    """Rows, customers and rule passes per postcode shape class, over every delivered row."""
     pc = F.col("postcode").cast("string")
     return (address_feed.groupBy(postcode_class(pc).alias("class"))
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -191,6 +194,8 @@ def postcode_quality_report(address_feed: DataFrame) -> DataFrame:
 
 
 def contact_completeness(customer_feed: DataFrame) -> DataFrame:
+    """Per delivered customer file: missing names, emails and telephones, short
+    telephones, and the share of complete rows."""
     tel_ok = F.coalesce(F.length("telephone") >= 10, F.lit(False))
     complete = F.col("customer_name").isNotNull() & F.col("email").isNotNull() & tel_ok
     return (customer_feed.groupBy("source_file")
@@ -206,6 +211,7 @@ def contact_completeness(customer_feed: DataFrame) -> DataFrame:
 
 
 def address_move_counts(history: DataFrame) -> DataFrame:
+    """Per customer: address versions, distinct cities, first start and the open version's start."""
     start, end = F.col(changes.START_AT), F.col(changes.END_AT)
     return (history.groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("versions"),
@@ -234,6 +240,7 @@ def customer_change_log(history: DataFrame) -> DataFrame:
 
 
 def ignored_stale_changes(feeds: RetailFeeds) -> DataFrame:
+    """Clean customer rows that arrived after a newer change for the same customer."""
     clean = retail.CUSTOMER_RULES.keep_valid(
         retail.typed_customers(feeds.customer_feed, "source_file"))
     return (changes.stale_changes(clean, ["customer_id"], "created_date", "source_file")

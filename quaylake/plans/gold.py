@@ -194,6 +194,7 @@ def age_band_sales(summary: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
 # --- jobs over a folder of delivered tables ---
 
 def build_customer_order_summary(feeds: RetailFeeds) -> DataFrame:
+    """The customer summary over the silver frames of ``feeds``."""
     return customer_order_summary(feeds.silver_customers(), feeds.current_addresses(),
                                   feeds.order_lines())
 

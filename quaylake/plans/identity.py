@@ -74,6 +74,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str |
 
 
 def customer_identity_clusters(customer_feed: DataFrame) -> DataFrame:
+    """customer_id, cluster_id (smallest id of its cluster) and cluster_size."""
     ids = (customer_feed.where(F.col("customer_id").isNotNull())
            .select(F.col("customer_id").alias("id")).distinct())
     links = contact_links(customer_feed)

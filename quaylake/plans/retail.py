@@ -68,6 +68,7 @@ def typed_customers(bronze: DataFrame, *extra: str) -> DataFrame:
 
 
 def typed_orders(bronze: DataFrame, *extra: str) -> DataFrame:
+    """Clean order columns: ids as bigint, order time as a UTC timestamp, items as delivered."""
     return bronze.select(
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -76,6 +77,7 @@ def typed_orders(bronze: DataFrame, *extra: str) -> DataFrame:
 
 
 def typed_addresses(bronze: DataFrame, *extra: str) -> DataFrame:
+    """Clean address columns: postcode kept as text, created_date as a date."""
     return bronze.select(
         F.col("customer_id").cast("bigint").alias("customer_id"), "address_line_1", "city",
         "state", F.col("postcode").cast("string").alias("postcode"),

@@ -44,6 +44,7 @@ def feed_of(key: Column | str) -> Column:
 
 
 def is_file(key: Column | str) -> Column:
+    """True for object keys that are files, not directory markers."""
     key = F.col(key) if isinstance(key, str) else key
     return ~key.endswith("/")
 

@@ -19,6 +19,7 @@ FEED_FILES = "feed_files"
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet dataset of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
