@@ -4,6 +4,9 @@ Per-customer sequences (gaps between orders, sessions) are computed in two level
 that no task holds a whole customer: first per (customer, UTC day), which spreads a
 reseller account holding a tenth of all orders over every day it orders on, then
 over the per-day summaries of a customer, whose count is bounded by the calendar.
+
+Each ``<name>_job(spark, root)`` reads the delivered tables under ``root`` (a folder of
+``<table>.parquet`` datasets) and returns the result of the query ``<name>``.
 """
 
 from __future__ import annotations

@@ -1,5 +1,9 @@
 """Audits of delivered data: rule metrics and violations, repeated and orphan orders,
-missing dimension rows, postcode shapes, contact completeness and change histories."""
+missing dimension rows, postcode shapes, contact completeness and change histories.
+
+Each ``<name>_job(spark, root)`` reads the delivered tables under ``root`` (a folder of
+``<table>.parquet`` datasets) and returns the result of the query ``<name>``.
+"""
 
 from __future__ import annotations
 

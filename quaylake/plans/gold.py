@@ -5,6 +5,9 @@ reduced to one row per customer, day or state with map-side partial aggregation,
 reseller account holding a tenth of all lines sends one partial row per map task, not
 its lines, through the shuffle.  Distinct counts are planned by Spark as a two-level
 aggregation keyed by (group, value), which spreads a hot group over many reducers.
+
+Each ``<name>_job(spark, root)`` reads the delivered tables under ``root`` (a folder of
+``<table>.parquet`` datasets) and returns the result of the query ``<name>``.
 """
 
 from __future__ import annotations
