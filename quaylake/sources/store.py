@@ -5,8 +5,12 @@ The list of files is a DataFrame and the copies run on the executors
 parallel and no file passes through the driver.  Each copy streams the bytes to a
 hidden temporary name next to the destination and then renames it, so a retried or
 repeated task never leaves a partial file.  Receipts are stored before anything is
-archived; archiving copies before it deletes, and a file whose original is gone but
-whose archive copy exists counts as archived, so a stopped run can simply be rerun.
+archived, and the archive copy is written from the stored receipts.
+
+The library never deletes delivered files: removing archived originals from the inbox is
+left to the store's lifecycle rules or to the caller, after the archive receipts are
+stored.  A file whose original is already gone but whose archive copy exists counts as
+archived, so a stopped run can simply be rerun.
 """
 
 from __future__ import annotations
@@ -117,10 +121,11 @@ def store_receipts(receipts: DataFrame, path: str) -> DataFrame:
 
 
 def archive_files(receipts: DataFrame, store_root: str, work_dir: str) -> DataFrame:
-    """Copy each received inbox file to the archive prefix, then delete the original.
+    """Copy each received inbox file to the archive prefix.
 
     Returns the stored rows (source_key, archive_key, replaced), ``replaced`` telling
-    whether the archive key existed before this run.
+    whether the archive key existed before this run.  Once these rows are stored, the
+    originals may be removed from the inbox.
     """
     pairs = receipts.select("source_key",
                             rebase("source_key", INBOX_PREFIX, ARCHIVE_PREFIX).alias("target_key"))
@@ -135,7 +140,6 @@ def archive_files(receipts: DataFrame, store_root: str, work_dir: str) -> DataFr
                 src, dst = f"{base}/{s}", f"{base}/{a}"
                 if filesystem.get_file_info(src).type == pafs.FileType.File:
                     _copy(filesystem, src, dst)
-                    filesystem.delete_file(src)
                 elif filesystem.get_file_info(dst).type != pafs.FileType.File:
                     raise FileNotFoundError(f"{s} is neither in the inbox nor archived")
             yield pd.DataFrame({"source_key": pdf["source_key"], "archive_key": pdf["target_key"],
@@ -149,7 +153,8 @@ def transfer_new_files(listing: DataFrame, store_root: str, cutoff: str,
                        work_dir: str) -> DataFrame:
     """Land and archive every inbox file newer than ``cutoff``; fail when there is none.
 
-    Returns one row per file: source_key, landed_key, archive_key, size_bytes.
+    Returns one row per file: source_key, landed_key, archive_key, size_bytes.  The
+    originals stay in the inbox for the store's lifecycle rules or the caller to remove.
     """
     chosen = new_files(listing, cutoff)
     receipts = land_files(chosen, store_root, work_dir)
