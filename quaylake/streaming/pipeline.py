@@ -98,8 +98,8 @@ class Lakehouse:
     def _register(self, table: str, comment: str, quality: str) -> None:
         """Register a stored table in the session catalog with its comment and layer."""
         name = f"{self.database}.{table}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(table)}' "
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
+                       f"LOCATION '{self.path(table)}' "
                        f"COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')")
 
     def _run(self, writer, query: str) -> None:

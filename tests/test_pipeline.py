@@ -114,3 +114,20 @@ def test_fail_rule_leaves_the_table_untouched(spark, tmp_path):
     assert metrics[("valid_cust_id", 1)] == 1 and metrics[("valid_cust_name", 0)] == 1
     with pytest.raises(QualityRuleViolation):
         run()
+
+
+def test_bronze_table_carries_comment_and_layer(spark, sf001, tmp_path):
+    from quaylake.sources import tables
+    lake = pipeline.Lakehouse(spark, str(tmp_path / "lake"), buckets=4)
+    lake.load_bronze("bronze_addresses", pipeline.feed_stream(spark, sf001, tables.ADDRESS_FEED),
+                     "ingestion_date")
+    lake.load_bronze("bronze_addresses", pipeline.feed_stream(spark, sf001, tables.ADDRESS_FEED),
+                     "ingestion_date")
+    props = {r["key"]: r["value"] for r in
+             spark.sql(f"SHOW TBLPROPERTIES {lake.database}.bronze_addresses").collect()}
+    assert props.get("quality") == "bronze"
+    described = {r["col_name"]: r["data_type"] for r in
+                 spark.sql(f"DESCRIBE TABLE EXTENDED {lake.database}.bronze_addresses").collect()}
+    assert "with lineage" in described.get("Comment", "")
+    assert spark.table(f"{lake.database}.bronze_addresses").count() == \
+        spark.read.parquet(f"{sf001}/address_feed.parquet").count()
