@@ -32,7 +32,6 @@ SPELLINGS = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
-    "merchantability": "merchantability",
     "modelled": "modeled",
     "noncommercial": "non commercial",
     "organisation": "organization",
@@ -66,20 +65,22 @@ Software is furnished to do so, subject to the following conditions:"""),
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case, without copyright lines, punctuation and differing spellings."""
-    text = F.regexp_replace(
-        text, r"(?im)^[\s#*/;%-]*(copyright\b|\(c\)|©)[^\n]*\b\d{4}\b[^\n]*$", " ")
-    text = F.lower(F.regexp_replace(text, r"(?i)\(c\)|©", " "))
-    words = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}.]+|\.(?!\d)", " "))
-    words = F.concat(F.lit(" "), F.regexp_replace(words, " +", " "), F.lit(" "))
+    """The text in lower case, without copyright lines, punctuation and differing spellings.
+
+    Words and line breaks have one blank before and after them.
+    """
+    text = F.regexp_replace(text, r"(?im)^[\s#*/;%-]*(?:copyright|\(c\)|©)[^\n]*\d{4}[^\n]*\n?", "")
+    words = F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}\n.]|\.(?!\d))+", "  ")
+    words = F.concat(F.lit(" "), F.replace(words, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
-        words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.trim(words)
+        words = F.replace(words, F.lit(f" {spelling.replace(' ', '  ')} "),
+                          F.lit(f" {usual.replace(' ', '  ')} "))
+    return F.replace(F.replace(words, F.lit("  "), F.lit(" ")), F.lit("  "), F.lit(" "))
 
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null for a text of which nothing is left."""
-    return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
+def _joined(text: Column) -> Column:
+    """Canonical text of several lines as one line."""
+    return F.trim(F.replace(text, F.lit(" \n"), F.lit("")))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -95,12 +96,19 @@ def licence_matches(documents: DataFrame, known: DataFrame) -> DataFrame:
     known licences without a text or name. Repeated rows count as one document. Other columns are
     ignored.
     """
-    names = (known.select("licence", digest(F.col("text")).alias("digest")).dropna()
-             .distinct())
-    parts = F.array_distinct(F.concat(
-        F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", "\n")))
-    units = documents.where("text is not null").select("doc_id", F.explode(parts).alias("part"))
-    return (units.select("doc_id", digest(F.col("part")).alias("digest"))
+    lines = (known.select("licence", _joined(canonical(F.col("text"))).alias("line"))
+             .where("licence is not null and line != ''"))
+    longest = lines.agg(F.max(F.length("line"))).first()[0] or 0
+    text = F.col("canonical")
+    parts = F.array_distinct(F.transform(F.concat(
+        F.array(text), F.split(text, r"\n \n"), F.split(text, r"\n")), _joined))
+    # A longer part can't be a known text, so it needs no digest.
+    parts = F.filter(parts, lambda part: F.length(part).between(1, longest))
+    units = (documents.where("text is not null")
+             .select("doc_id", canonical(F.col("text")).alias("canonical"))
+             .select("doc_id", F.explode(parts).alias("part")))
+    names = lines.select("licence", F.sha2("line", 256).alias("digest")).distinct()
+    return (units.select("doc_id", F.sha2("part", 256).alias("digest"))
             .join(names, "digest").groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("licence")).alias("licences")))
 
