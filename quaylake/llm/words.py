@@ -7,7 +7,7 @@ is held alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,14 +64,20 @@ class Words:
     offsets: np.ndarray
     first: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
+    def substring_hashes(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function for 64-bit hashes of ``data[begin:end]``; equal bytes have equal hashes."""
         power, inverse = _powers_up_to(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:len(self.data)],
                   out=sums[1:])
-        begin, end = self.offsets[:-1], self.offsets[1:]
-        return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+
+        def hashes(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+            return mix((sums[end] - sums[begin]) * inverse[begin] + (end - begin).astype(np.uint64))
+        return hashes
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return self.substring_hashes()(self.offsets[:-1], self.offsets[1:])
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
