@@ -5,9 +5,11 @@ similar enough must share several of them (prefix filtering), at nearby position
 between sets save most of the work:
 
 * Equal sets are one set from the start, however many documents hold them.
-* In every index list, the other sets are first compared with one leader. A set that is similar to
-  its leader takes over the leader's answers: they are in one component, and no index entry of
-  that component is examined for it again.
+* Of its indexed shingles, a set leaves out the ones in the longest lists. As similar sets share more
+  than that, they still meet. A set with too few entries left in shared lists has no partner.
+* In every index list, the other sets are first compared with one leader, and then, for a few rounds,
+  with another. A set that is similar to its leader takes over the leader's answers: they are in one
+  component, and no index entry of that component is examined for it again.
 * What is left in a list are blocks of entries with one component, set size and position. Whole
   blocks are skipped when their positions or sizes rule out the similarity, or when they are in
   the same component.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.llm.storage import stored
@@ -37,6 +39,8 @@ from quaylake.sources.tables import read_table
 HEAVY = 1 << 20
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 22
+#: Rounds in which the sets of an index list are compared with a leader.
+LEADERS = 2
 #: Bits of the table of wanted texts, which lets a scan skip most other texts.
 WANTED_BITS = 1 << 23
 
@@ -81,9 +85,9 @@ def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
     return hashes[order], magnitude[order]
 
 
-def _shared_needed(n: np.ndarray) -> np.ndarray:
-    """How many indexed shingles a set of ``n`` must share with a similar one."""
-    return 1 + n // 50
+#: A set of n indexes n // EXTRA more shingles than needed to share one with each similar set, and
+#: leaves out the n // LEFT_OUT of them in the longest lists.
+EXTRA, LEFT_OUT = 33, 66
 
 
 def shingle_sets(texts: DataFrame, size: int, percent: int,
@@ -113,7 +117,7 @@ def shingle_sets(texts: DataFrame, size: int, percent: int,
                     sizes.append(n)
                     marks.append((spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(
                         spread * np.uint64(0xD6E8FEB86659FD93)) if n else np.uint64(0)))
-                    prefixes.append(own[:n - (percent * n + 99) // 100 + _shared_needed(n)]
+                    prefixes.append(own[:n - (percent * n + 99) // 100 + 1 + n // EXTRA]
                                     if n else own)
                 marks = np.array(marks, dtype=np.uint64).reshape(-1, 2).view(np.int64)
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
@@ -135,6 +139,22 @@ def _least_overlap(a: str, b: str, percent: int):
     return F.ceil(percent * (F.col(a) + F.col(b)) / (100 + percent))
 
 
+def _least_shared(smaller: Column, larger: Column) -> Column:
+    """How many index entries two similar sets of these sizes have in common at least."""
+    return 1 + F.floor(smaller / EXTRA) - F.floor(larger / LEFT_OUT)
+
+
+def _with_partners(entries: DataFrame, percent: int, left_out: Column | None = None) -> DataFrame:
+    """Entries of the sets that have enough of them for any similar set."""
+    of_set = Window.partitionBy("id")
+    if left_out is not None:
+        entries = (entries.withColumn("place", F.row_number().over(
+            of_set.orderBy(F.desc("held"), "shingle"))).where(F.col("place") > left_out))
+    least = _least_shared(F.ceil(percent * F.col("n") / 100), F.floor(100 * F.col("n") / percent))
+    return (entries.withColumn("entries", F.count(F.lit(1)).over(of_set))
+            .where(F.col("entries") >= least).drop("entries", "place", "held"))
+
+
 def wanted_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """One row (text_key, text) for each of ``keys``.
 
@@ -151,10 +171,8 @@ def wanted_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
             .groupBy("text_key").agg(F.first("text").alias("text")))
 
 
-def overlaps(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+def overlaps(pairs: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """(a, b, overlap): the exact intersection size of each pair of sets, from their texts."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    found = stored(wanted_texts(texts, keys), "shingle_texts")
     both = (pairs.select("a", "b")
             .join(found.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
             .join(found.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a"))
@@ -206,36 +224,49 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                                    F.first("prefix").alias("prefix")))
     entries = distinct.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
     lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    index = stored(entries.join(lists.select("shingle"), "shingle"), "shingle_index")
+    index = stored(_with_partners(entries.join(lists, "shingle"), percent,
+                                  left_out=F.floor(F.col("n") / LEFT_OUT)), "shingle_index")
+
+    found = stored(wanted_texts(texts, index.select(F.col("id").alias("text_key")).distinct()),
+                   "shingle_texts")
 
-    # Every set of a list against the list's leader.
-    leaders = index.groupBy("shingle").agg(F.min(F.struct("id", "n", "pos")).alias("leader"))
     near = (F.abs(F.col("pos_a") - F.col("pos_b"))
             <= F.col("n_a") + F.col("n_b") - 2 * _least_overlap("n_a", "n_b", percent))
     alike_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    enough = F.col("shared") >= 1 + F.floor(F.least("n_a", "n_b") / 50)
+    # Where one set's indexed shingles end before the other's, those not shared are not in the
+    # other set at all, which bounds the intersection.
+    least = _least_overlap("n_a", "n_b", percent)
+    indexed = [least - F.ceil(percent * F.col(n) / 100) + 1 + F.floor(F.col(n) / EXTRA)
+               for n in ("n_a", "n_b")]
+    enough = F.col("shared") >= F.least(*indexed) - F.floor(F.greatest("n_a", "n_b") / LEFT_OUT)
+    similar = F.col("overlap") >= _least_overlap("n_a", "n_b", percent)
 
     def candidates(entry_pairs: DataFrame) -> DataFrame:
         return (entry_pairs.where(alike_size & near).groupBy("a", "b", "n_a", "n_b")
                 .agg(F.count(F.lit(1)).alias("shared")).where(enough))
 
-    led = stored(candidates(
-        index.join(leaders, "shingle").where("id != leader.id")
-        .select(F.col("leader.id").alias("a"), F.col("id").alias("b"),
-                F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"),
-                F.col("leader.pos").alias("pos_a"), F.col("pos").alias("pos_b"))), "set_leaders")
-    similar = F.col("overlap") >= _least_overlap("n_a", "n_b", percent)
-    tested = stored(led.join(overlaps(led, texts, size), ["a", "b"]), "led_overlaps")
-    links = tested.where(similar).select("a", "b")
-    components = _grouped(links)
+    # Sets of a list against one leader, and then only the lists that still touch several components.
+    open_index, tested = index.withColumn("component", F.col("id")), None
+    for number in range(LEADERS):
+        leaders = open_index.groupBy("shingle").agg(F.min(F.struct(
+            F.xxhash64("id", F.lit(number)), "id", "n", "pos", "component")).alias("leader"))
+        led = stored(candidates(
+            open_index.join(leaders, "shingle").where("component != leader.component")
+            .select(F.col("leader.id").alias("a"), F.col("id").alias("b"),
+                    F.col("leader.n").alias("n_a"), F.col("n").alias("n_b"),
+                    F.col("leader.pos").alias("pos_a"), F.col("pos").alias("pos_b"))), "set_leaders")
+        known = led.join(overlaps(led, found, size), ["a", "b"])
+        tested = stored(known if tested is None else tested.unionByName(known), "led_overlaps")
+        links = tested.where(similar).select("a", "b")
+        components = _grouped(links)
+        placed = (open_index.drop("component").join(components, "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+        contested = (placed.groupBy("shingle")
+                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                     .where("low < high").select("shingle"))
+        open_index = stored(_with_partners(placed.join(contested, "shingle"), percent), "open_index")
 
     # Blocks of the lists that still touch several components.
-    placed = (index.join(components, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    contested = (placed.groupBy("shingle")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("shingle"))
-    open_index = stored(placed.join(contested, "shingle"), "open_index")
     block = ["component", "n", "pos"]
     blocks = open_index.select("shingle", *block).distinct()
 
@@ -263,7 +294,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                  .join(tested.select(F.col("b").alias("a"), F.col("a").alias("b")),
                        ["a", "b"], "left_anti"))
     undecided = stored(undecided, "open_pairs")
-    more = undecided.join(overlaps(undecided, texts, size), ["a", "b"]).where(similar)
+    more = undecided.join(overlaps(undecided, found, size), ["a", "b"]).where(similar)
     components = _grouped(links.unionByName(more.select("a", "b")))
 
     rows = (sets.select("doc_id", "n_shingles", "mark_a", "mark_b")
