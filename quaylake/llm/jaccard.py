@@ -152,7 +152,7 @@ def _with_partners(entries: DataFrame, percent: int, left_out: Column | None = N
             of_set.orderBy(F.desc("held"), "shingle"))).where(F.col("place") > left_out))
     least = _least_shared(F.ceil(percent * F.col("n") / 100), F.floor(100 * F.col("n") / percent))
     return (entries.withColumn("entries", F.count(F.lit(1)).over(of_set))
-            .where(F.col("entries") >= least).drop("entries", "place", "held"))
+            .where(F.col("entries") >= least).drop("place", "held"))
 
 
 def wanted_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -248,8 +248,10 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Sets of a list against one leader, and then only the lists that still touch several components.
     open_index, tested = index.withColumn("component", F.col("id")), None
     for number in range(LEADERS):
+        # The set with the most shared shingles is changed least, and so is similar to most others.
         leaders = open_index.groupBy("shingle").agg(F.min(F.struct(
-            F.xxhash64("id", F.lit(number)), "id", "n", "pos", "component")).alias("leader"))
+            -F.col("entries"), F.xxhash64("id", F.lit(number)), "id", "n", "pos", "component"))
+            .alias("leader"))
         led = stored(candidates(
             open_index.join(leaders, "shingle").where("component != leader.component")
             .select(F.col("leader.id").alias("a"), F.col("id").alias("b"),
