@@ -218,8 +218,8 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
                     [pa.array(np.arange(row, row + count)), part.column("doc_id"),
                      part.column("learn"), pa.array(np.diff(words.first)),
                      pa.array(np.bincount(text[known], minlength=count)),
-                     pa.array(np.bincount(text[known], base[place], count)),
-                     pa.array(np.bincount(text[known], lattice[place], count)),
+                     pa.array(np.bincount(text[known], base[place], count).astype(float)),
+                     pa.array(np.bincount(text[known], lattice[place], count).astype(float)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rest].view(np.int64)))],
                     names=["row", "doc_id", "learn", "words", "known", "base", "lattice", "rare"])
                 row += count

@@ -121,7 +121,8 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     factor = np.uint64(0xD6E8FEB86659FD93)
     runs = np.zeros(n, dtype=np.uint64)
     for shift in range(size):
-        runs[:n - shift] = runs[:n - shift] * factor + hashes[shift:]
+        whole = max(n - shift, 0)
+        runs[:whole] = runs[:whole] * factor + hashes[shift:]
     ends = np.minimum(np.arange(n) + size, n)
     valid = np.ones(n, dtype=bool)
     for back in range(1, size):
