@@ -35,17 +35,18 @@ def flatten_order_lines(orders: DataFrame, *extra: str) -> DataFrame:
                         *extra)
 
 
-def latest_order_copies(order_feed: DataFrame) -> DataFrame:
+def latest_order_copies(order_feed: DataFrame, with_items: bool = True) -> DataFrame:
     """One row per order_id: its latest delivered copy, and how many copies there were.
 
     Delivery order is ``source_file`` compared as text (file names carry the delivery
     date).  The winning row is the greatest (source_file, order_status, payment_method,
     order_timestamp text), null lowest, found with a grouped ``max`` over a struct, so
-    the work is a partial aggregation and one shuffle on order_id.
+    the work is a partial aggregation and one shuffle on order_id.  Without items, the scan
+    reads none of the nested fields.
     """
-    winner = F.struct(
-        F.col("source_file"), F.col("order_status"), F.col("payment_method"),
-        F.col("order_timestamp"), F.col("customer_id"), F.col("items"))
+    items = ["items"] if with_items else []
+    winner = F.struct("source_file", "order_status", "payment_method", "order_timestamp",
+                      "customer_id", *items)
     return (order_feed.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.max(winner).alias("_w"), F.count(F.lit(1)).alias("copies"))
@@ -53,5 +54,5 @@ def latest_order_copies(order_feed: DataFrame) -> DataFrame:
                     iso_timestamp("_w.order_timestamp").alias("order_timestamp"),
                     F.col("_w.order_status").alias("order_status"),
                     F.col("_w.payment_method").alias("payment_method"),
-                    F.col("_w.items").alias("items"),
+                    *[F.col(f"_w.{c}").alias(c) for c in items],
                     F.col("_w.source_file").alias("source_file"), "copies"))

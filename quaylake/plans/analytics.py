@@ -288,11 +288,11 @@ def sampled_order_audit(latest_orders: DataFrame, rate: float = 0.01, seed: int
 # --- jobs ------------------------------------------------------------------------------------
 
 def monthly_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_cohort_retention(RetailFeeds(spark, root).latest_orders())
+    return monthly_cohort_retention(RetailFeeds(spark, root).latest_orders(with_items=False))
 
 
 def repeat_purchase_intervals_job(spark: SparkSession, root: str) -> DataFrame:
-    return repeat_purchase_intervals(RetailFeeds(spark, root).latest_orders())
+    return repeat_purchase_intervals(RetailFeeds(spark, root).latest_orders(with_items=False))
 
 
 def customer_rfm_job(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +304,7 @@ def running_customer_spend_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_sessions_job(spark: SparkSession, root: str) -> DataFrame:
-    return order_sessions(RetailFeeds(spark, root).latest_orders())
+    return order_sessions(RetailFeeds(spark, root).latest_orders(with_items=False))
 
 
 def item_catalog_latest_job(spark: SparkSession, root: str) -> DataFrame:

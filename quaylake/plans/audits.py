@@ -183,9 +183,9 @@ def postcode_class(c) -> F.Column:
     c = F.col(c) if isinstance(c, str) else c
     cls = F.when(c.isNull() | (c == ""), F.lit("missing"))
     for name, shape in POSTCODE_SHAPES:
-        cls = cls.when(c.rlike(f"^{shape}$"), F.lit(name))
+        cls = cls.when(c.rlike(rf"^{shape}\z"), F.lit(name))
     padded = "|".join(shape for _, shape in POSTCODE_SHAPES)
-    return cls.when(c.rlike(rf"^\s*({padded})\s*$"), F.lit("padded")).otherwise(F.lit("other"))
+    return cls.when(c.rlike(rf"^\s*({padded})\s*\z"), F.lit("padded")).otherwise(F.lit("other"))
 
 
 def postcode_quality_report(address_feed: DataFrame) -> DataFrame:
@@ -294,7 +294,7 @@ def customers_without_address_job(spark: SparkSession, root: str) -> DataFrame:
 
 def address_at_order_time_job(spark: SparkSession, root: str) -> DataFrame:
     feeds = RetailFeeds(spark, root)
-    return address_at_order_time(feeds.latest_orders(), feeds.address_history())
+    return address_at_order_time(feeds.latest_orders(with_items=False), feeds.address_history())
 
 
 def postcode_quality_report_job(spark: SparkSession, root: str) -> DataFrame:

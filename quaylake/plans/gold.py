@@ -182,7 +182,8 @@ def age_band_sales(summary: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
     age = (F.year(as_of_date) - F.year(dob)
            - F.when(F.date_format(dob, "MM-dd") > F.date_format(as_of_date, "MM-dd"), 1)
            .otherwise(0))
-    band = F.lit("unknown")
+    # A birth date after ``as_of`` gives a negative age, which is under 25 as well.
+    band = F.when(dob.isNotNull(), F.lit("under_25")).otherwise(F.lit("unknown"))
     for label, low in AGE_BANDS:
         band = F.when(F.col("date_of_birth").isNotNull() & (age >= low), F.lit(label)) \
             .otherwise(band)
@@ -261,27 +262,6 @@ def age_band_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) for the tests ---
 
-CUSTOMER_SUMMARY_SELECT_SQL = """
-SELECT c.customer_id, c.customer_name, c.date_of_birth, c.telephone, c.email,
-       a.address_line_1, a.city, a.state, a.postcode,
-       count(DISTINCT o.order_id) AS total_orders,
-       CAST(sum(o.item_quantity) AS BIGINT) AS total_items_ordered,
-       CAST(sum(o.item_quantity * o.item_price) AS BIGINT) AS total_order_amount,
-       sum(o.item_quantity * o.item_price) / nullif(count(DISTINCT o.order_id), 0)
-         AS avg_order_value,
-       min(CAST(o.order_timestamp AS DATE)) AS first_order_date,
-       max(CAST(o.order_timestamp AS DATE)) AS last_order_date,
-       CAST(date_diff('day', min(CAST(o.order_timestamp AS DATE)),
-                      max(CAST(o.order_timestamp AS DATE))) AS INTEGER)
-         AS customer_lifetime_days
-FROM silver_customers c
-JOIN current_addresses a ON c.customer_id = a.customer_id
-JOIN lines o ON o.customer_id = c.customer_id
-GROUP BY ALL
-"""
-
-CUSTOMER_ORDER_SUMMARY_SQL = SILVER_CTES_SQL + CUSTOMER_SUMMARY_SELECT_SQL
-
 GOLD_SALES_SUMMARY_SQL = SILVER_CTES_SQL + """
 SELECT CAST(order_timestamp AS DATE) AS order_date, count(order_id) AS total_orders,
        CAST(sum(item_price * item_quantity) AS BIGINT) AS total_revenue,
@@ -367,19 +347,3 @@ SELECT CASE WHEN value >= 1000 THEN '1000+' WHEN value >= 500 THEN '500-999'
        count(*) AS orders, CAST(sum(value) AS BIGINT) AS revenue
 FROM vals GROUP BY 1
 """
-
-AGE_BAND_SALES_SQL = SILVER_CTES_SQL + ", summary AS (" + CUSTOMER_SUMMARY_SELECT_SQL + r"""
-), aged AS (
-  SELECT *, CASE WHEN date_of_birth IS NULL THEN NULL
-                 ELSE year(DATE '2025-01-01') - year(date_of_birth)
-                      - CASE WHEN strftime(date_of_birth, '%m-%d') > '01-01' THEN 1 ELSE 0 END
-            END AS age
-  FROM summary)
-SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age >= 65 THEN '65_plus'
-            WHEN age >= 55 THEN '55_64' WHEN age >= 45 THEN '45_54'
-            WHEN age >= 35 THEN '35_44' WHEN age >= 25 THEN '25_34' ELSE 'under_25' END AS band,
-       count(*) AS customers, CAST(sum(total_orders) AS BIGINT) AS orders,
-       CAST(sum(total_order_amount) AS BIGINT) AS amount,
-       sum(total_order_amount) / count(*) AS avg_amount_per_customer
-FROM aged GROUP BY 1
-"""

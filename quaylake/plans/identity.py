@@ -12,6 +12,7 @@ ends when no label changes.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,10 +23,6 @@ from quaylake.session import new_run_dir
 from quaylake.sources import tables
 
 
-class ClustersDidNotConverge(RuntimeError):
-    pass
-
-
 def contact_links(customer_feed: DataFrame) -> DataFrame:
     """Undirected links (a, b), a != b, between ids sharing an email or telephone."""
     rows = customer_feed.where(F.col("customer_id").isNotNull())
@@ -42,8 +39,7 @@ def contact_links(customer_feed: DataFrame) -> DataFrame:
     return star.select(F.inline(both_ways)).distinct()
 
 
-def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str | None = None) -> DataFrame:
     """(id, label) with label the smallest id of the vertex's component.
 
     Each round's labels are written as a table under ``work_dir`` (the shared folder by
@@ -55,7 +51,7 @@ def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str |
     path = f"{work_dir}/labels_0"
     vertices.select(F.col("id"), F.col("id").alias("label")).write.parquet(path)
     labels = spark.read.parquet(path)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         heard = (links.join(labels.withColumnRenamed("id", "b"), "b")
                  .select(F.col("a").alias("id"), "label"))
         stepped = labels.unionByName(heard).groupBy("id").agg(F.min("label").alias("label"))
@@ -70,15 +66,16 @@ def connected_components(vertices: DataFrame, links: DataFrame, work_dir: str |
         labels = spark.read.parquet(path)
         if not changes.get["changed"]:
             return labels
-    raise ClustersDidNotConverge(f"labels still changing after {max_rounds} rounds")
-
 
 def customer_identity_clusters(customer_feed: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id of its cluster) and cluster_size."""
     ids = (customer_feed.where(F.col("customer_id").isNotNull())
            .select(F.col("customer_id").alias("id")).distinct())
-    links = contact_links(customer_feed)
-    labels = connected_components(ids, links)
+    # Stored once: every round reads the links again.
+    work_dir = new_run_dir(customer_feed.sparkSession, "identity_clusters")
+    contact_links(customer_feed).write.parquet(f"{work_dir}/links")
+    links = customer_feed.sparkSession.read.parquet(f"{work_dir}/links")
+    labels = connected_components(ids, links, work_dir)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("customer_id"),
                                               F.col("label").alias("cluster_id"), "cluster_size")

@@ -245,9 +245,10 @@ class RetailFeeds:
         return self._get("current_addresses",
                          lambda: current_addresses(self.address_history()))
 
-    def latest_orders(self) -> DataFrame:
+    def latest_orders(self, with_items: bool = True) -> DataFrame:
         """One row per order: its latest delivered copy (see ``orders.latest_order_copies``)."""
-        return self._get("latest_orders", lambda: orders.latest_order_copies(self.order_feed))
+        return self._get(f"latest_orders_{with_items}",
+                         lambda: orders.latest_order_copies(self.order_feed, with_items))
 
 
 # DuckDB statement of the silver tables over the delivered feeds, used by the tests as

@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         raise StorageNotConfigured(
             "set spark.checkpoint.dir to a folder every executor can reach")
+    if root.startswith("file:/") and not root.startswith("file://"):
+        root = "file://" + root[len("file:"):]
     return root.rstrip("/")
 
 

@@ -40,8 +40,9 @@ ADDRESS_CSV_TYPES = [("customer_id", "bigint"), ("address_line_1", "string"),
                      ("created_date", "date"), ("country", "string")]
 
 # One CSV field: a double-quoted run (a doubled quote is a literal quote) or any run
-# of characters without a comma; each match is preceded by the start or a comma.
-CSV_FIELD_REGEX = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# of characters without a comma; each match begins with the comma before it, so an
+# empty field is a match as well; a comma is put before the first field.
+CSV_FIELD_REGEX = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -113,7 +114,7 @@ def ingest_json(lines: DataFrame, fields: list[tuple[str, str]], load_time) -> D
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line (trailing ``\\r`` removed); unquoted empty fields are null."""
     body = F.regexp_replace(line, r"\r$", "")
-    raw = F.regexp_extract_all(body, F.lit(CSV_FIELD_REGEX), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(CSV_FIELD_REGEX), 1)
 
     def unquote(x):
         quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)

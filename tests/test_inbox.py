@@ -196,3 +196,15 @@ def test_read_lines_across_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     got = sorted((r["line_no"], r["line"]) for r in rows)
     assert got == [(i, f"line {i:04d},x\r") for i in range(1, 301)]
+
+
+def test_empty_first_fields_and_trailing_line_breaks(spark):
+    from pyspark.sql import functions as F
+
+    from quaylake.functions.columns import iso_date, iso_timestamp
+    lines = spark.createDataFrame([(",1 High St,Town\r",), (",,",), ('"a,b",,"c""d"',)], "line string")
+    assert [r.fields for r in lines.select(inbox.csv_fields(F.col("line")).alias("fields")).collect()] \
+        == [[None, "1 High St", "Town"], [None, None, None], ["a,b", None, 'c"d']]
+    row = spark.createDataFrame([("2024-01-02\n", "2024-01-02 03:04:05\n")], "d string, t string") \
+        .select(iso_date("d").alias("d"), iso_timestamp("t").alias("t")).first()
+    assert row.d is None and row.t is None

@@ -74,3 +74,10 @@ def test_daily_summary_counts_lines(spark, scenario):
     assert day["average_order_value"] == pytest.approx(565.6666666, rel=1e-9)
     # Orders of customers missing from the customer table still count in the daily summary.
     assert days["2024-10-26"]["total_revenue"] == 398
+
+
+def test_age_bands_of_the_summary(spark, scenario):
+    bands = {r["band"]: r for r in gold.age_band_sales_job(spark, scenario).collect()}
+    # On 2025-01-01 the customers are 39, 34 and 45 years old.
+    assert {band: (r["customers"], r["orders"], r["amount"]) for band, r in bands.items()} == {
+        "35_44": (1, 1, 897), "25_34": (1, 1, 1498), "45_54": (1, 1, 199)}
