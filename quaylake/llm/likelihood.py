@@ -1,10 +1,13 @@
 """Score texts by the marginal likelihood of all their segmentations into words and word pieces.
 
 The lattice of a word has an arc for the word as a whole, weighted by its count in the texts to learn
-from, and arcs for all pieces of an existing subword vocabulary, weighted by the vocabulary's own
-scores. A forward recursion in log space adds up all paths. So any text has a probability, known
-words have one close to their frequency, and the probabilities of all possible words sum to one
-at most. A text ends with an end token.
+from, and arcs for all pieces of an existing subword vocabulary. Their weights start from the
+vocabulary's own scores and follow how often the known words need each piece. A forward recursion in
+log space adds up all paths. So any text has a probability, known words have one close to their
+frequency, and the probabilities of all possible words sum to one at most. A text ends with an end token.
+
+Texts repeat their own words. After t words, of which c were the same word, a word with lattice
+probability p has probability (c + REPEAT * p) / (t + REPEAT).
 
 Word counts cover all texts. The most frequent words, of which there can't be more than
 ``FREQUENT``, are broadcast and scored where a text is read; all others are joined.
@@ -29,8 +32,16 @@ from quaylake.sources.tables import read_table
 
 #: A word is frequent if it makes up at least this share of all tokens: 1 / FREQUENT.
 FREQUENT = 1 << 17
-#: Chance that a spelled word ends after a piece.
+#: Chance that a spelled word ends after a piece, before anything is learned.
 STOP = 0.25
+#: Words after which a text's own words count as much as those of all texts.
+REPEAT = 1000.0
+#: Rounds in which a slice of known words adjusts the piece weights.
+ROUNDS = 4
+#: Pieces that the vocabulary's own scores count for, next to those used by the known words.
+PRIOR = 100.0
+#: Bytes of a word that are spelled together while learning; longer words are cut into such parts.
+LEARNED_BYTES = 32
 #: Share of the end token where nothing has been counted.
 END_SHARE = 0.01
 _BITS = 1 << 20
@@ -44,6 +55,19 @@ class Pieces:
     inner: tuple[np.ndarray, np.ndarray]
     start: float
     longest: int
+    stop: float = STOP
+
+    def weights(self) -> np.ndarray:
+        """Probabilities of the empty start, the first pieces, and the inner ones."""
+        return np.exp(np.concatenate([[self.start], self.first[1], self.inner[1]]))
+
+    def learned(self, uses: np.ndarray, words: int) -> Pieces:
+        """The same pieces, weighted by their ``uses`` in so many words; ordered like weights()."""
+        inner = 1 + len(self.first[0])
+        share = uses + PRIOR * self.weights()
+        first, later = (np.log(part / part.sum()) for part in (share[:inner], share[inner:]))
+        return Pieces((self.first[0], first[1:]), (self.inner[0], later), float(first[0]), self.longest,
+                      (words + PRIOR * STOP) / (uses.sum() + PRIOR))
 
 
 def _piece_hash(pieces: list[bytes]) -> np.ndarray:
@@ -120,17 +144,105 @@ def spelling(words: Words, first: _Table, inner: _Table, pieces: Pieces) -> np.n
             arc = inner.find(substring(at + end - size, at + end))
             some = np.flatnonzero(arc > -np.inf)
             here[some] = np.logaddexp(here[some], reached[end - size][some] + arc[some]
-                                      + np.log(1 - STOP))
+                                      + np.log(1 - pieces.stop))
         reached.append(here)
         if end >= pieces.longest:
             reached[end - pieces.longest] = None  # no piece reaches back that far
         done = lengths[:active] == end
-        total[:active][done] = here[done] + np.log(STOP)
+        total[:active][done] = here[done] + np.log(pieces.stop)
     result = np.empty(len(order))
     result[order] = total
     return result
 
 
+def repeats(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each word hash came before in the same text; ``text`` is in ascending order."""
+    order = np.lexsort((words, text))  # keeps equal words in the order of the text
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (words[order][1:] != words[order][:-1]) | (text[order][1:] != text[order][:-1])
+    begin = np.flatnonzero(new)
+    result = np.empty(len(order), dtype=np.int64)
+    result[order] = np.arange(len(order)) - np.repeat(begin, np.diff(np.append(begin, len(order))))
+    return result
+
+
+def piece_uses(words: Words, pieces: Pieces) -> tuple[np.ndarray, int]:
+    """Expected uses of each piece in the words, ordered like ``Pieces.weights``, and the word parts.
+
+    Each round weights all segmentations by the uses that the round before it found.
+    """
+    parts = -(-np.diff(words.offsets) // LEARNED_BYTES)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    begins = np.repeat(words.offsets[:-1], parts) + LEARNED_BYTES * number
+    lengths = np.minimum(np.repeat(words.offsets[1:], parts) - begins, LEARNED_BYTES)
+    order = np.argsort(-lengths, kind="stable")
+    begins, lengths, count = begins[order], lengths[order], len(order)
+    size = 1 + len(pieces.first[0]) + len(pieces.inner[0])
+    places = np.arange(size, dtype=float)
+    first = _Table((pieces.first[0], places[1:1 + len(pieces.first[0])]))
+    inner = _Table((pieces.inner[0], places[1 + len(pieces.first[0]):]))
+    substring, arcs = words.substring_hashes(), []
+    for end in range(1, int(lengths[0]) + 1 if count else 1):
+        at = begins[:int(np.searchsorted(-lengths, -end, side="right"))]
+        for start in range(max(0, end - pieces.longest), end):
+            hashes = substring(at + start, at + end)
+            for table in (inner, first) if start == 0 else (inner,):
+                place = table.find(hashes)
+                some = np.flatnonzero(place > -np.inf)
+                arcs.append((start, end, table is first, some.astype(np.int32),
+                             place[some].astype(np.int32)))
+    uses, now = np.zeros(size), pieces
+    for _ in range(ROUNDS if count else 0):
+        weights, more = now.weights(), 1 - now.stop
+        before = np.zeros((LEARNED_BYTES + 1, count))
+        before[0] = weights[0]
+        for start, end, opens, some, place in arcs:
+            before[end][some] += weights[place] * (1 if opens else before[start][some] * more)
+        after = np.zeros_like(before)
+        after[lengths, np.arange(count)] = 1 / before[lengths, np.arange(count)]
+        uses = np.zeros(size)
+        for start, end, opens, some, place in reversed(arcs):
+            arc = after[end][some] * weights[place] * (1 if opens else more)
+            if not opens:
+                after[start][some] += arc
+                arc = arc * before[start][some]
+            uses += np.bincount(place, arc, size)
+        uses[0] = (after[0] * before[0]).sum()
+        now = pieces.learned(uses, count)
+    return uses, count
+
+
+def _binary_words(column: pa.Array) -> Words:
+    """Each value of a binary column as one word."""
+    text = column.cast(pa.large_binary())
+    ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset:][:len(text) + 1]
+    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+    return Words(data, ends - ends[0], ends[:1])
+
+
+def learn_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
+    """Weight the pieces by their expected uses in the distinct words of (spelled)."""
+    shared = words.sparkSession.sparkContext.broadcast(pieces)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, parts = np.zeros(len(shared.value.weights())), 0
+        for batch in batches:
+            for part in text_slices(batch, "spelled"):
+                uses, more = piece_uses(_binary_words(part.column("spelled")), shared.value)
+                total, parts = total + uses, parts + more
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(total[used], parts))],
+                              names=["piece", "uses"])
+
+    # One row for each piece of the vocabulary at most, and one with the number of words.
+    found = (words.select("spelled").mapInArrow(count, "piece long, uses double")
+             .groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow())
+    place, uses = (found.column(name).to_numpy() for name in ("piece", "uses"))
+    total = np.zeros(len(pieces.weights()))
+    total[place[place >= 0]] = uses[place >= 0]
+    return pieces.learned(total, uses[place < 0].sum())
+
+
 def word_counts(texts: DataFrame, pieces: Pieces) -> DataFrame:
     """(word, n, spelled) for every word of (text, learn) rows: its hash, its count in the texts to
     learn from, and the log probability of its spelling."""
@@ -154,16 +266,13 @@ def word_counts(texts: DataFrame, pieces: Pieces) -> DataFrame:
         first, inner = _Table(shared.value.first), _Table(shared.value.inner)
         for batch in batches:
             for part in text_slices(batch, "spelled"):
-                text = part.column("spelled").cast(pa.large_binary())
-                ends = np.frombuffer(text.buffers()[1], np.int64)[text.offset:][:len(text) + 1]
-                data = np.frombuffer(text.buffers()[2], np.uint8)[ends[0]:ends[-1]]
-                found = spelling(Words(data, ends - ends[0], ends[:1]), first, inner, shared.value)
+                found = spelling(_binary_words(part.column("spelled")), first, inner, shared.value)
                 yield pa.record_batch([part.column("word"), part.column("n"), pa.array(found)],
                                       names=["word", "n", "spelled"])
 
-    shared = texts.sparkSession.sparkContext.broadcast(pieces)
-    counts = (texts.mapInArrow(count, "word long, spelled binary, n long")
-              .groupBy("word", "spelled").agg(F.sum("n").alias("n")))
+    counts = stored(texts.mapInArrow(count, "word long, spelled binary, n long")
+                    .groupBy("word", "spelled").agg(F.sum("n").alias("n")), "words")
+    shared = texts.sparkSession.sparkContext.broadcast(learn_pieces(counts.where("n > 0"), pieces))
     return stored(counts.mapInArrow(spell, "word long, n long, spelled double"), "word_counts")
 
 
@@ -189,10 +298,11 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
     discount = once / (once + 2 * twice) if once else 0.5
     spelled_mass = discount * distinct + 1
 
-    # log10 of (n + 1), and of the lattice's probability, both times the number of tokens.
+    # log10 of (n + 1), and of the lattice's probability.
     base_part = F.log10(F.col("n") + 1)
     lattice_part = F.log10(F.greatest(F.col("n") - discount, F.lit(0.0))
-                           + spelled_mass * (1 - END_SHARE) * F.exp("spelled") + F.lit(1e-300))
+                           + spelled_mass * (1 - END_SHARE) * F.exp("spelled")
+                           + F.lit(1e-300)) - float(np.log10(total + 1))
     parts = counts.select("word", "n", base_part.alias("base"), lattice_part.alias("lattice"))
     often = parts.where(F.col("n") >= max(1, total // FREQUENT)).toArrow()
     order = np.argsort(often.column("word").to_numpy().view(np.uint64))
@@ -213,13 +323,19 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
                 known = at >= 0
                 place = at[known].astype(np.int64)
                 rest = np.flatnonzero(~known)
+                so_far = np.arange(len(own)) - words.first[text]
+                same = repeats(own, text)
+                adapted = -np.log10(so_far + REPEAT)
+                adapted[known] += np.log10(same[known] + REPEAT * 10 ** lattice[place])
+                # Other words are rare: their lattice probability matters at their first use alone.
+                adapted[rest] += np.log10(np.where(same[rest] > 0, same[rest], REPEAT))
                 ends = np.searchsorted(text[rest], np.arange(count + 1)).astype(np.int32)
                 yield pa.record_batch(
                     [pa.array(np.arange(row, row + count)), part.column("doc_id"),
                      part.column("learn"), pa.array(np.diff(words.first)),
                      pa.array(np.bincount(text[known], minlength=count)),
                      pa.array(np.bincount(text[known], base[place], count).astype(float)),
-                     pa.array(np.bincount(text[known], lattice[place], count).astype(float)),
+                     pa.array(np.bincount(text, adapted, count).astype(float)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rest].view(np.int64)))],
                     names=["row", "doc_id", "learn", "words", "known", "base", "lattice", "rare"])
                 row += count
@@ -231,10 +347,11 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
             .agg(F.count(F.lit(1)).alias("times")).join(parts, "word").groupBy("row")
             .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
                  F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-                 F.sum(F.col("times") * F.col("lattice")).alias("rare_lattice")))
+                 F.sum("lattice").alias("rare_lattice")))
     n_tokens = F.col("words") + 1
     end_base = float(np.log10(ends + 1))
-    end_lattice = float(np.log10(max(ends - discount, 0) + spelled_mass * END_SHARE))
+    end_lattice = float(np.log10(REPEAT * (max(ends - discount, 0) + spelled_mass * END_SHARE)
+                                 / (total + 1)))
     zero = F.lit(0)
     return rows.drop("rare").join(rare, "row", "left").select(
         "doc_id", F.col("learn").alias("learned"), n_tokens.alias("n_tokens"),
@@ -243,7 +360,7 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
         (F.col("base") + F.coalesce("rare_base", zero) + end_base
          - n_tokens * float(np.log10(total + distinct + 1))).alias("base_score"),
         (F.col("lattice") + F.coalesce("rare_lattice", zero) + end_lattice
-         - n_tokens * float(np.log10(total + 1))).alias("score"))
+         - F.log10(F.col("words") + REPEAT)).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:

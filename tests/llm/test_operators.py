@@ -121,6 +121,30 @@ def test_spelling_sums_over_all_segmentations():
     assert np.exp(found[0]) == pytest.approx(want)
 
 
+def test_piece_weights_follow_the_words():
+    pieces = likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [f"{a}{b}{c}" for a in ("zorb", "quil") for b in ("vex", "mard") for c in ("ik", "olp")]
+    texts.append("zorb" * 40)  # longer than what is spelled together while learning
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    words = likelihood.Words(data, np.cumsum([0, *map(len, texts)]), np.array([0]))
+    uses, parts = likelihood.piece_uses(words, pieces)
+    assert parts == len(texts) - 1 + 5
+    assert uses[:1 + len(pieces.first[0])].sum() == pytest.approx(parts)  # every part starts once
+
+    def total(model):
+        return likelihood.spelling(words, likelihood._Table(model.first), likelihood._Table(model.inner),
+                                   model).sum()
+    learned = pieces.learned(uses, parts)
+    assert total(learned) > total(pieces) + 50
+    assert learned.weights()[:1 + len(pieces.first[0])].sum() == pytest.approx(1)
+
+
+def test_repeats_count_within_a_text():
+    words = np.array([7, 8, 7, 7, 7, 8], np.uint64)
+    assert likelihood.repeats(words, np.array([0, 0, 0, 1, 1, 1])).tolist() == [0, 0, 1, 0, 1, 0]
+    assert likelihood.repeats(words[:0], np.array([], int)).tolist() == []
+
+
 def test_packing_is_an_exact_round_trip(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
