@@ -1,7 +1,7 @@
 """One daily delivery end to end.
 
 check arrival -> land and archive new inbox files (fail when none) -> append newly
-landed files to bronze (streaming JSON/CSV readers over the landing folder, one
+landed files to bronze (streams over the landing folder, one
 checkpoint each) -> validate into silver clean -> apply changes to the keyed silver
 tables -> flatten order lines -> replace the gold tables.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaylake.operators.quality import QualityRuleViolation
@@ -29,41 +29,64 @@ CUSTOMER_JSON_SCHEMA = ("customer_id bigint, customer_name string, date_of_birth
 ORDER_JSON_SCHEMA = (f"order_id bigint, customer_id bigint, order_timestamp string, "
                      f"payment_method string, items {inbox.ITEMS_TYPE}, order_status string, "
                      f"_corrupt_record string")
-ADDRESS_CSV_SCHEMA = ("customer_id bigint, address_line_1 string, city string, state string, "
-                      "postcode string, created_date string, country string")
+ADDRESS_COLUMNS = ["address_line_1", "city", "state", "postcode", "created_date", "country"]
 
+#: Bronze column with the delivered fields that have no column of their own, as text by name.
+OTHER_FIELDS = "other_fields"
 
-def _landed(stream: DataFrame, landing: str) -> DataFrame:
+
+def _landed_key(path: Column) -> Column:
     """Lineage of a landed file: its key below the store root."""
-    path = F.url_decode(F.col("_metadata.file_path"))
-    key = F.regexp_replace(path, r"^.*?(" + manifest.LANDING_PREFIX.rstrip("/") + "/)", "$1")
-    return stream.select("*", key.alias("source_file"))
-
-
-def landed_streams(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
-    """Streams of the three feeds' landed files (``landing`` is the landing folder)."""
-    base = landing.rstrip("/")
-    customers = (spark.readStream.schema(CUSTOMER_JSON_SCHEMA)
-                 .option("columnNameOfCorruptRecord", "_corrupt_record")
-                 .option("pathGlobFilter", "customers_*.json")
-                 .option("recursiveFileLookup", "true").json(f"{base}/customers"))
-    orders = (spark.readStream.schema(ORDER_JSON_SCHEMA)
-              .option("columnNameOfCorruptRecord", "_corrupt_record")
-              .option("pathGlobFilter", "orders_*.json")
-              .option("recursiveFileLookup", "true").json(f"{base}/orders"))
-    addresses = (spark.readStream.schema(ADDRESS_CSV_SCHEMA).option("header", "true")
-                 .option("pathGlobFilter", "addresses_*.csv")
-                 .option("recursiveFileLookup", "true").csv(f"{base}/addresses"))
-    return {"bronze_customers": _landed(customers, base), "bronze_orders": _landed(orders, base),
-            "bronze_addresses": _landed(addresses, base)}
+    return F.regexp_replace(F.url_decode(path),
+                            r"^.*?(" + manifest.LANDING_PREFIX.rstrip("/") + "/)", "$1")
+
+
+def json_rows(lines: DataFrame, schema: str) -> DataFrame:
+    """Rows of JSON lines (value, source_file): the schema's fields, and all others as text."""
+    row = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    parsed = (lines.where(F.trim("value") != "")
+              .select(row.alias("row"), F.from_json("value", "map<string,string>").alias("all"),
+                      "source_file"))
+    named = parsed.schema["row"].dataType.fieldNames()
+    others = F.map_filter("all", lambda name, _: ~name.isin(named))
+    return parsed.select("row.*", F.when(F.size(others) > 0, others).alias(OTHER_FIELDS),
+                         "source_file")
+
+
+def address_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Rows of address files, each bound by the names in its own header."""
+    bound = inbox.bind_csv(inbox.read_lines(spark, paths)).where(F.trim("line") != "")
+    unnamed = F.array_except(F.array_compact("_header"),
+                             F.array(*[F.lit(c) for c in ["customer_id", *ADDRESS_COLUMNS]]))
+    others = F.map_from_entries(F.transform(unnamed, lambda name: F.struct(
+        name, F.try_element_at("_fields", F.array_position("_header", name).cast("int")))))
+    return bound.select(
+        inbox.csv_column("customer_id").try_cast("bigint").alias("customer_id"),
+        *[inbox.csv_column(c).alias(c) for c in ADDRESS_COLUMNS],
+        F.when(F.size(others) > 0, others).alias(OTHER_FIELDS),
+        _landed_key(F.col("file_key")).alias("source_file"))
 
 
 def ingest_landed(lake: Lakehouse, landing: str, load_time: dt.datetime | None = None) -> None:
-    """Append rows of newly landed files to the three bronze tables."""
+    """Append rows of newly landed files to the three bronze tables.
+
+    ``landing`` is the landing folder. A delivered field that bronze has no column for is kept in
+    ``other_fields``, so new fields arrive without a change of the tables.
+    """
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for table, stream in landed_streams(lake.spark, landing).items():
-        time_column = "ingestion_date" if table == "bronze_addresses" else "ingestion_timestamp"
-        lake.load_bronze(table, stream, time_column, load_time)
+
+    def stream(feed: str, pattern: str) -> DataFrame:
+        return (lake.spark.readStream.option("pathGlobFilter", pattern)
+                .option("recursiveFileLookup", "true").text(f"{landing.rstrip('/')}/{feed}")
+                .select("value", F.col("_metadata.file_path").alias("file_path"),
+                        _landed_key(F.col("_metadata.file_path")).alias("source_file")))
+
+    lake.load_bronze("bronze_customers", json_rows(stream("customers", "customers_*.json"),
+                                                   CUSTOMER_JSON_SCHEMA), load_time=load_time)
+    lake.load_bronze("bronze_orders", json_rows(stream("orders", "orders_*.json"),
+                                                ORDER_JSON_SCHEMA), load_time=load_time)
+    lake.load_bronze_files("bronze_addresses", stream("addresses", "addresses_*.csv"),
+                           lambda paths: address_rows(lake.spark, paths), "ingestion_date", load_time)
 
 
 FEED_TABLES = {

@@ -28,6 +28,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,6 +134,27 @@ class Lakehouse:
                   table)
         self._register(table, BRONZE_COMMENTS.get(table, table), "bronze")
 
+    def load_bronze_files(self, table: str, lines: DataFrame,
+                          read: Callable[[list[str]], DataFrame], time_column: str,
+                          load_time: dt.datetime) -> None:
+        """Append the rows that ``read`` finds in the new files of a text stream (with file_path).
+
+        For formats whose lines can't be read without the rest of their file, like CSV with a
+        header. A replayed batch replaces its own rows.
+        """
+        def process(batch: DataFrame, batch_id: int) -> None:
+            paths = sorted(unquote(r[0]) for r in batch.select("file_path").distinct().collect())
+            if paths:
+                (read(paths).select("*", F.col("source_file").alias("input_file_path"),
+                                    F.lit(load_time).cast("timestamp").alias(time_column),
+                                    F.lit(batch_id).alias(BATCH))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(BATCH).parquet(self.path(table)))
+
+        self._run(lines.writeStream.foreachBatch(process), table)
+        if self.exists(table):
+            self._register(table, BRONZE_COMMENTS.get(table, table), "bronze")
+
     # --- silver clean ---------------------------------------------------------------
 
     def refresh_clean(self, source: str, target: str, rules: RuleSet,
