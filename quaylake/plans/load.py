@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quaylake.operators.quality import QualityRuleViolation
 from quaylake.sources import inbox, manifest, store
-from quaylake.streaming.pipeline import Lakehouse
+from quaylake.streaming.pipeline import GOLD_TABLES, Lakehouse
 
 CUSTOMER_JSON_SCHEMA = ("customer_id bigint, customer_name string, date_of_birth string, "
                         "telephone string, email string, created_date string, "
@@ -94,7 +94,6 @@ FEED_TABLES = {
     "addresses": ["silver_addresses_clean", "silver_addresses"],
     "orders": ["silver_orders_clean", "silver_orders"],
 }
-GOLD_TABLES = ["customer_order_summary", "gold_sales_summary"]
 BRONZE_TABLES = ["bronze_customers", "bronze_orders", "bronze_addresses"]
 
 

@@ -8,8 +8,13 @@ of its folder with a glob filter, so the folder itself is the stream source.
 from __future__ import annotations
 
 import os.path
+import time
+import uuid
+from collections.abc import Callable
 
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CUSTOMER_FEED = "customer_feed"
 ADDRESS_FEED = "address_feed"
@@ -17,6 +22,9 @@ ORDER_FEED = "order_feed"
 DELIVERY_LINES = "delivery_lines"
 FEED_FILES = "feed_files"
 
+#: A row in the list of a table's published versions.
+PUBLICATION = "published_ns long, version string"
+
 
 def table_path(root: str, name: str) -> str:
     """The Parquet dataset of table ``name`` under ``root``."""
@@ -45,25 +53,36 @@ def stream_table(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
-def publish_checked(df: DataFrame, path: str, check) -> DataFrame:
-    """Write ``df`` to a staging folder, run ``check()``, then move it to ``path``.
+def published_version(spark: SparkSession, path: str) -> str:
+    """The folder of the table version that was last published at ``path``."""
+    return (spark.read.schema(PUBLICATION).parquet(path)
+            .agg(F.max(F.struct("published_ns", "version")).alias("last")).first()["last"]["version"])
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that was last published at ``path``."""
+    return spark.read.parquet(published_version(spark, path))
+
+
+def publish_checked(df: DataFrame, path: str, check: Callable[[], None]) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``path``; publish it if ``check()`` allows.
 
-    ``check`` raises to refuse the result; the staged files, made by this call, are
-    then removed and nothing appears at ``path``.  The move is a rename on file systems
-    and HDFS.
+    Every version has a folder of its own under ``<path>.versions``, and ``path`` lists the published
+    ones, so ``read_published`` always finds a whole table. Publishing adds one row to that list: no
+    folder is moved or overwritten, which suits object stores, and running readers keep their version.
+    ``check`` raises to refuse the result; the version, made by this call, is then removed, and
+    the one before it stays published. Older versions are left for the storage's own retention.
     """
-    from pyarrow import fs as pafs
-    staged = f"{path.rstrip('/')}._staged"
-    df.write.mode("overwrite").parquet(staged)
-    if "://" in staged:
-        filesystem, staged_path = pafs.FileSystem.from_uri(staged)
-        _, final_path = pafs.FileSystem.from_uri(path)
-    else:
-        filesystem, staged_path, final_path = pafs.LocalFileSystem(), staged, path
+    spark = df.sparkSession
+    version = f"{path.rstrip('/')}.versions/{uuid.uuid4().hex}"
+    df.write.parquet(version)
     try:
         check()
     except Exception:
-        filesystem.delete_dir(staged_path)
+        filesystem, folder = (pafs.FileSystem.from_uri(version) if "://" in version
+                              else (pafs.LocalFileSystem(), version))
+        filesystem.delete_dir(folder)
         raise
-    filesystem.move(staged_path, final_path)
-    return df.sparkSession.read.parquet(path)
+    (spark.createDataFrame([(time.time_ns(), version)], PUBLICATION).coalesce(1)
+     .write.mode("append").parquet(path))
+    return spark.read.parquet(version)

@@ -18,7 +18,7 @@ Tables live under one root folder (on storage every executor reaches):
   replayed or reordered deliveries give the same table as one batch.
 * silver order lines: a stream over the clean orders that flattens items, checks the
   per-line fail rule and writes to the partition of the clean batch it came from.
-* gold: snapshots of the silver tables, recomputed and replaced on each refresh.
+* gold: snapshots of the silver tables, recomputed on each refresh and published as a new version.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ from quaylake.sources import tables
 
 BATCH = "_batch"
 BUCKET = "_bucket"
+GOLD_TABLES = ["customer_order_summary", "gold_sales_summary"]
 
 BRONZE_COMMENTS = {
     "bronze_customers": "Raw customer records delivered as JSON lines, with lineage",
@@ -87,6 +88,8 @@ class Lakehouse:
 
     def read(self, table: str) -> DataFrame:
         """Snapshot of a table, without its internal layout columns."""
+        if table in GOLD_TABLES:
+            return tables.read_published(self.spark, self.path(table))
         df = self.spark.read.parquet(self.path(table))
         return df.drop(*[c for c in (BATCH, BUCKET) if c in df.columns])
 
@@ -96,11 +99,11 @@ class Lakehouse:
     def _stream(self, table: str, schema) -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(self.path(table))
 
-    def _register(self, table: str, comment: str, quality: str) -> None:
+    def _register(self, table: str, comment: str, quality: str, location: str = "") -> None:
         """Register a stored table in the session catalog with its comment and layer."""
         name = f"{self.database}.{table}"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet "
-                       f"LOCATION '{self.path(table)}' "
+                       f"LOCATION '{location or self.path(table)}' "
                        f"COMMENT '{comment}' TBLPROPERTIES ('quality' = '{quality}')")
 
     def _run(self, writer, query: str) -> None:
@@ -263,11 +266,17 @@ class Lakehouse:
         customers = self.read("silver_customers")
         current = retail.current_addresses(self.read("silver_addresses"))
         lines = self.read("silver_orders")
-        summary = gold.customer_order_summary(customers, current, lines)
-        summary.write.mode("overwrite").parquet(self.path("customer_order_summary"))
-        gold.daily_sales(lines).write.mode("overwrite").parquet(self.path("gold_sales_summary"))
-        self._register("customer_order_summary", "Per-customer order summary", "gold")
-        self._register("gold_sales_summary", "Daily sales summary", "gold")
+        self._publish("customer_order_summary", "Per-customer order summary",
+                      gold.customer_order_summary(customers, current, lines))
+        self._publish("gold_sales_summary", "Daily sales summary", gold.daily_sales(lines))
+
+    def _publish(self, table: str, comment: str, rows: DataFrame) -> None:
+        """Replace a gold table, and point its catalog entry to the new version."""
+        tables.publish_checked(rows, self.path(table), lambda: None)
+        version = tables.published_version(self.spark, self.path(table))
+        self._register(table, comment, "gold", version)
+        self.spark.sql(f"ALTER TABLE {self.database}.{table} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
 
 # --- the feeds as streams ---------------------------------------------------------------------
