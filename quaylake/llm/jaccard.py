@@ -155,27 +155,47 @@ def _with_partners(entries: DataFrame, percent: int, left_out: Column | None = N
             .where(F.col("entries") >= least).drop("place", "held"))
 
 
-def wanted_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row (text_key, text) for each of ``keys``.
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Index entries whose shingle other sets have too, with the length of its list as ``held``.
+
+    Most lists have one entry. A list of a shingle that isn't frequent is short, so these are counted
+    where they are sorted. Only the frequent ones, which can be long, are counted apart.
+    """
+    often = F.col("shingle") >= F.lit(1 << 56)
+    short = entries.where(~often).withColumn(
+        "held", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+    long = entries.where(often)
+    return (short.unionByName(long.join(
+        long.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")), "shingle"))
+        .where("held > 1"))
+
 
-    The scan first skips texts by a bit table of fixed size, so that few others are shuffled.
+def likely_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``texts`` (text_key, text) for all of ``keys``, and few others.
+
+    A bit table of fixed size is broadcast, so that most other texts are skipped where they are read.
     """
     place = F.pmod(F.xxhash64("text_key"), F.lit(WANTED_BITS))
     word = F.shiftright(place, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"),
                            F.pmod(place, F.lit(64)).cast("int"))
     bits = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    likely = (texts.withColumn("word", word).join(F.broadcast(bits), "word")
-              .where(F.col("bits").bitwiseAND(mask) != 0).select("text_key", "text"))
-    return (likely.join(keys, "text_key", "left_semi")
+    return (texts.withColumn("word", word).join(F.broadcast(bits), "word")
+            .where(F.col("bits").bitwiseAND(mask) != 0).select("text_key", "text"))
+
+
+def wanted_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row (text_key, text) for each of ``keys``."""
+    return (likely_texts(texts, keys).join(keys, "text_key", "left_semi")
             .groupBy("text_key").agg(F.first("text").alias("text")))
 
 
 def overlaps(pairs: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """(a, b, overlap): the exact intersection size of each pair of sets, from their texts."""
-    both = (pairs.select("a", "b")
-            .join(found.select(F.col("text_key").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(found.select(F.col("text_key").alias("a"), F.col("text").alias("text_a")), "a"))
+    def side(name: str) -> DataFrame:
+        return (likely_texts(found, pairs.select(F.col(name).alias("text_key")))
+                .withColumnsRenamed({"text_key": name, "text": f"text_{name}"}))
+    both = pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, None
@@ -214,17 +234,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     ignored.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sets = stored(shingle_sets(texts, size, percent, frequent_shingles(texts, size)), "shingle_sets")
+    sets = stored(shingle_sets(texts, size, percent, frequent_shingles(texts, size))
+                  .withColumn("row", F.monotonically_increasing_id()), "shingle_sets")
     mark = ["mark_a", "mark_b", "n_shingles"]
     classes = stored(sets.where("n_shingles > 0").groupBy(*mark)
-                     .agg(F.min("text_key").alias("id")), "set_classes")
-    distinct = (sets.select(F.col("text_key").alias("id"), "n_shingles", "prefix")
-                .join(classes.select("id"), "id", "left_semi")
-                .groupBy("id").agg(F.first("n_shingles").alias("n"),
-                                   F.first("prefix").alias("prefix")))
+                     .agg(F.min("text_key").alias("id"),
+                          F.min_by("row", "text_key").alias("row")), "set_classes")
+    distinct = (sets.join(classes.select("row"), "row", "left_semi")
+                .select(F.col("text_key").alias("id"), F.col("n_shingles").alias("n"), "prefix"))
     entries = distinct.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    lists = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    index = stored(_with_partners(entries.join(lists, "shingle"), percent,
+    index = stored(_with_partners(shared_entries(entries), percent,
                                   left_out=F.floor(F.col("n") / LEFT_OUT)), "shingle_index")
 
     found = stored(wanted_texts(texts, index.select(F.col("id").alias("text_key")).distinct()),

@@ -11,7 +11,7 @@ from quaylake.session import new_run_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new table in the shared folder and read it back."""
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
