@@ -9,8 +9,8 @@ archived, and the archive copy is written from the stored receipts.
 
 The library never deletes delivered files: removing archived originals from the inbox is
 left to the store's lifecycle rules or to the caller, after the archive receipts are
-stored.  A file whose original is already gone but whose archive copy exists counts as
-archived, so a stopped run can simply be rerun.
+stored.  A file whose original is already gone but whose copy exists counts as landed or
+archived, so a stopped run can be rerun with the same listing.
 """
 
 from __future__ import annotations
@@ -42,19 +42,35 @@ def _copy(filesystem, src: str, dst: str) -> int:
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{dst.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.tmp"
     written = 0
-    with filesystem.open_input_stream(src) as fin, filesystem.open_output_stream(tmp) as fout:
-        while True:
-            chunk = fin.read(1 << 20)
-            if not chunk:
-                break
-            fout.write(chunk)
-            written += len(chunk)
-    filesystem.move(tmp, dst)
+    try:
+        with filesystem.open_input_stream(src) as fin, filesystem.open_output_stream(tmp) as fout:
+            while True:
+                chunk = fin.read(1 << 20)
+                if not chunk:
+                    break
+                fout.write(chunk)
+                written += len(chunk)
+        filesystem.move(tmp, dst)
+    except Exception:
+        if filesystem.get_file_info(tmp).type == pafs.FileType.File:
+            filesystem.delete_file(tmp)
+        raise
     if filesystem.get_file_info(dst).type != pafs.FileType.File:
         raise OSError(f"copy of {src} to {dst} did not complete")
     return written
 
 
+def _copy_or_keep(filesystem, src: str, dst: str) -> int:
+    """Copy ``src``, or keep the copy of an earlier run that has since removed it; return its size."""
+    from pyarrow import fs as pafs
+    if filesystem.get_file_info(src).type == pafs.FileType.File:
+        return _copy(filesystem, src, dst)
+    there = filesystem.get_file_info(dst)
+    if there.type != pafs.FileType.File:
+        raise FileNotFoundError(f"neither {src} nor its copy {dst} exists")
+    return there.size
+
+
 def rebase(key, old_prefix: str, new_prefix: str):
     """Replace the leading ``old_prefix`` of a key (only at the start) by ``new_prefix``."""
     return F.concat(F.lit(new_prefix), F.expr(f"substring({key}, {len(old_prefix) + 1})"))
@@ -104,7 +120,7 @@ def land_files(chosen: DataFrame, store_root: str, work_dir: str) -> DataFrame:
         import pandas as pd
         filesystem, base = _filesystem(store_root)
         for pdf in batches:
-            sizes = [_copy(filesystem, f"{base}/{s}", f"{base}/{d}")
+            sizes = [_copy_or_keep(filesystem, f"{base}/{s}", f"{base}/{d}")
                      for s, d in zip(pdf["source_key"], pdf["target_key"])]
             yield pd.DataFrame({"source_key": pdf["source_key"], "landed_key": pdf["target_key"],
                                 "size_bytes": pd.Series(sizes, dtype="int64"),
@@ -133,15 +149,10 @@ def archive_files(receipts: DataFrame, store_root: str, work_dir: str) -> DataFr
 
     def archive_batches(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
         filesystem, base = _filesystem(store_root)
         for pdf in batches:
             for s, a in zip(pdf["source_key"], pdf["target_key"]):
-                src, dst = f"{base}/{s}", f"{base}/{a}"
-                if filesystem.get_file_info(src).type == pafs.FileType.File:
-                    _copy(filesystem, src, dst)
-                elif filesystem.get_file_info(dst).type != pafs.FileType.File:
-                    raise FileNotFoundError(f"{s} is neither in the inbox nor archived")
+                _copy_or_keep(filesystem, f"{base}/{s}", f"{base}/{a}")
             yield pd.DataFrame({"source_key": pdf["source_key"], "archive_key": pdf["target_key"],
                                 "replaced": pdf["target_there"].astype("bool")})
 

@@ -78,7 +78,8 @@ class TrackedSchemaIngest:
          .coalesce(1).write.mode("overwrite").parquet(self.schema_path))
         types = dict(schema)
         parsed = inbox.parse_json_lines(lines, list(schema), "file_key")
-        cols = []
+        published = {name for name, _ in self.output}
+        cols = [F.col(name) for name, _ in schema if name not in published]
         for name, dtype in self.output:
             if name == "corrupt_record":
                 cols.append(F.col("corrupt_record"))
@@ -95,9 +96,14 @@ class TrackedSchemaIngest:
         return n_files
 
     def read(self) -> DataFrame:
+        """The published columns and ``run_no``."""
         return self.spark.read.parquet(self.table).select(
             *[name for name, _ in self.output], "run_no")
 
+    def read_all(self) -> DataFrame:
+        """Every column ever delivered; null in rows of runs before it appeared."""
+        return self.spark.read.option("mergeSchema", "true").parquet(self.table)
+
 
 TRACKED_CUSTOMER_COLUMNS = [(n, t) for n, t in inbox.CUSTOMER_JSON_FIELDS] + [
     ("corrupt_record", "string"), ("input_file_path", "string")]

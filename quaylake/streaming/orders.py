@@ -12,8 +12,9 @@
   small state table; within a batch, files are ordered by name and a running maximum
   over the per-file maxima (one row per file) gives each file's watermark.
 
-Each operator's result depends only on the delivery order of the files, not on how
-they are grouped into micro-batches.
+A micro-batch must hold whole deliveries, none older than those of the batches before.  How
+many deliveries it holds, and over how many part files they are spread, doesn't matter.  The
+jobs below therefore read all files that are there in one batch.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def late_rows(orders: DataFrame, target: str, state: str, checkpoint: str) -> No
         seen = F.greatest(F.max("file_max").over(earlier), F.lit(before).cast("timestamp"))
         marks = per_file.select("source_file",
                                 (seen - F.expr(f"INTERVAL {LATENESS}")).alias("watermark"))
-        late = (rows.join(F.broadcast(marks), "source_file")
+        late = (rows.join(marks, "source_file")
                 .where(F.col("order_timestamp") < F.col("watermark"))
                 .select("order_id", "order_timestamp", "source_file", "watermark",
                         (F.unix_timestamp("watermark") - F.unix_timestamp("order_timestamp"))
@@ -134,7 +135,7 @@ def late_rows(orders: DataFrame, target: str, state: str, checkpoint: str) -> No
 
 def _order_stream(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return tables.stream_table(spark, root, tables.ORDER_FEED, max_files_per_trigger=1)
+    return tables.stream_table(spark, root, tables.ORDER_FEED)
 
 
 def streaming_hourly_sales_job(spark: SparkSession, root: str) -> DataFrame:

@@ -39,3 +39,14 @@ def test_file_at_a_time_equals_one_batch(spark, sf001, tmp_path):
     assert_same(got, sf001, orders.STREAMING_LATE_ORDERS_SQL)
     assert_same(spark.read.parquet(dedup_t).drop("_batch"), sf001,
                 orders.STREAMING_DEDUP_ORDERS_SQL)
+
+
+def test_part_files_in_any_order_give_the_same_rows(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    feed = spark.read.parquet(f"{sf001}/order_feed.parquet")
+    middle = sorted(r[0] for r in feed.select("source_file").distinct().collect())[5]
+    dataset = str(tmp_path / "order_feed.parquet")
+    for part in (F.col("source_file") > middle, F.col("source_file") <= middle):
+        feed.where(part).coalesce(1).write.mode("append").parquet(dataset)
+    for job, sql in CASES[1:]:
+        assert assert_same(job(spark, str(tmp_path)), sf001, sql) > 0

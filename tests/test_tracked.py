@@ -25,6 +25,17 @@ def test_schema_grows_and_reruns_add_nothing(spark, tmp_path):
     assert rows == {(1, None, 1, True), (None, None, 1, False), (3, "gold", 2, True)}
 
 
+def test_unforeseen_columns_are_stored(spark, tmp_path):
+    ingest = tracked.TrackedSchemaIngest(spark, str(tmp_path / "t"),
+                                         tracked.TRACKED_CUSTOMER_COLUMNS)
+    # Made-up customer lines; the second delivery brings a field that no column list names.
+    ingest.run(_lines(spark, [("c/customers_1.json", 1, '{"customer_id": 1}')]), 1)
+    ingest.run(_lines(spark, [("c/customers_2.json", 1, '{"customer_id": 2, "vip": true}')]), 2)
+    assert {(r["customer_id"], r["vip"]) for r in ingest.read_all().collect()} == \
+        {(1, None), (2, True)}
+    assert "vip" not in ingest.read().columns
+
+
 def test_tracked_job_loads_each_line_once(spark, sf001):
     got = tracked.ingest_tracked_schema_job(spark, sf001)
     lines = spark.read.parquet(f"{sf001}/delivery_lines.parquet")
