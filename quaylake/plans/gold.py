@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.functions.columns import label_key, line_amount, order_value
+from quaylake.operators.orders import flatten_order_lines
 from quaylake.plans.retail import SILVER_CTES_SQL, RetailFeeds
 from quaylake.session import new_run_dir
 from quaylake.sources.tables import publish_checked
@@ -195,6 +196,37 @@ def age_band_sales(summary: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
                         F.try_divide(F.col("amount"), F.col("customers")).cast("double")))
 
 
+def sales_reconciliation(lines: DataFrame, latest_lines: DataFrame, delivered: DataFrame,
+                         accepted: DataFrame, addressed: DataFrame) -> DataFrame:
+    """Per order day, why revenue of the daily sales is or isn't in the customer summary.
+
+    ``latest_lines`` are the lines of each order's latest copy only; the last three tables hold the
+    customer_id of customers that were delivered, passed the rules and have a current address.
+    Both line tables are reduced to a row per day and customer before the join. A line without
+    customer_id counts as ``never_delivered``.
+    """
+    revenue = F.sum(line_amount("item_price", "item_quantity"))
+    by = [F.to_date("order_timestamp").alias("order_date"), "customer_id"]
+    every = lines.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), revenue.alias("revenue"))
+    once = latest_lines.groupBy(*by).agg(revenue.alias("revenue_once"))
+    steps = [delivered, accepted, addressed]
+    reached = steps[0].select("customer_id", F.lit(1).alias("step"))
+    for number, customers in enumerate(steps[1:], start=1):
+        reached = reached.unionByName(customers.select("customer_id", F.lit(1 << number).alias("step")))
+    reached = (reached.where("customer_id is not null").groupBy("customer_id")
+               .agg(F.bit_or("step").alias("steps")))
+
+    def has(number: int):
+        return F.coalesce(F.col("steps").bitwiseAND(1 << number) != 0, F.lit(False))
+    outcome = (F.when(~has(0), "never_delivered").when(~has(1), "not_accepted")
+               .when(~has(2), "no_address").otherwise("in_summary"))
+    return (every.unionByName(once, allowMissingColumns=True).join(reached, "customer_id", "left")
+            .groupBy("order_date", outcome.alias("outcome"))
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+                 F.sum("revenue_once").alias("revenue_once"))
+            .where("lines > 0"))
+
+
 # --- jobs over a folder of delivered tables ---
 
 def build_customer_order_summary(feeds: RetailFeeds) -> DataFrame:
@@ -223,6 +255,14 @@ def gold_sales_summary_job(spark: SparkSession, root: str) -> DataFrame:
                            feeds.raise_on_failures)
 
 
+def gold_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per day and outcome: what the customer summary leaves out, and repeated deliveries."""
+    feeds = RetailFeeds(spark, root)
+    return sales_reconciliation(
+        feeds.order_lines(), flatten_order_lines(feeds.latest_orders()), feeds.customer_feed,
+        feeds.silver_customers(), feeds.current_addresses())
+
+
 def daily_sales_distinct_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_sales(RetailFeeds(spark, root).order_lines(), distinct_orders=True)
 
@@ -347,3 +387,27 @@ SELECT CASE WHEN value >= 1000 THEN '1000+' WHEN value >= 500 THEN '500-999'
        count(*) AS orders, CAST(sum(value) AS BIGINT) AS revenue
 FROM vals GROUP BY 1
 """
+
+GOLD_RECONCILIATION_SQL = SILVER_CTES_SQL + """
+, amounts AS (
+  SELECT CAST(order_timestamp AS DATE) AS order_date, customer_id, 1 AS line,
+         item_price * item_quantity AS amount, NULL AS amount_once FROM lines
+  UNION ALL
+  SELECT CAST(order_timestamp AS DATE), customer_id, 0, NULL, it.price * it.quantity
+  FROM (SELECT *, unnest(items) AS it FROM latest_orders)
+)
+SELECT order_date,
+       CASE WHEN customer_id IS NULL OR customer_id NOT IN
+                 (SELECT customer_id FROM customer_feed WHERE customer_id IS NOT NULL)
+              THEN 'never_delivered'
+            WHEN customer_id NOT IN
+                 (SELECT customer_id FROM silver_customers WHERE customer_id IS NOT NULL)
+              THEN 'not_accepted'
+            WHEN customer_id NOT IN
+                 (SELECT customer_id FROM current_addresses WHERE customer_id IS NOT NULL)
+              THEN 'no_address'
+            ELSE 'in_summary' END AS outcome,
+       CAST(sum(line) AS BIGINT) AS lines, CAST(sum(amount) AS BIGINT) AS revenue,
+       CAST(sum(amount_once) AS BIGINT) AS revenue_once
+FROM amounts GROUP BY 1, 2 HAVING sum(line) > 0
+"""

@@ -14,6 +14,7 @@ CASES = [
     (gold.top_customers_by_amount_job, gold.TOP_CUSTOMERS_BY_AMOUNT_SQL),
     (gold.top_items_by_revenue_job, gold.TOP_ITEMS_BY_REVENUE_SQL),
     (gold.order_value_bands_job, gold.ORDER_VALUE_BANDS_SQL),
+    (gold.gold_reconciliation_job, gold.GOLD_RECONCILIATION_SQL),
 ]
 # Jobs that publish a table check the fail rules first.
 ENFORCING = {gold.gold_sales_summary_job}
