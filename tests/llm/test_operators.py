@@ -242,6 +242,31 @@ def test_licences_are_recognised(spark):
     assert {r.doc_id: r.licences for r in found.collect()} == {1: ["MIT"], 5: ["Apache-2.0"]}
 
 
+def test_whole_licence_texts_are_recognised(spark):
+    known = {(r.licence, r.text) for r in licences.known_licences(spark).collect()}
+    texts = {name: text for name, text in sorted(known) if len(text) > 900}
+    rows = [(name, text) for name, text in texts.items()]
+    # Made up for the test: owners, other line breaks, and text around the licence.
+    rows += [(f"{name} in code", "/*\n * Copyright (c) 2020 Somebody\n *\n * "
+              + re.sub(r"(?<=[a-z]\.) ", "\n *\n * ", " ".join(text.split())) + "\n */\nint main() {}")
+             for name, text in texts.items()]
+    owned = (texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Works, Inc. nor")
+             .replace("COPYRIGHT HOLDERS AND", "AUTHORS AND"))
+    header = next(text for name, text in known if name == "Apache-2.0" and 500 < len(text) < 600)
+    rows += [("owned", "All rights reserved.\n\n" + owned), ("header", "# " + header.replace("\n", "\n# ")),
+             ("changed", texts["Apache-2.0"].replace("royalty-free", "paid")),
+             ("rights", "Text.\nAll rights reserved.")]
+    found = {r.doc_id: r.licences for r in licences.licence_matches(
+        spark.createDataFrame(rows, "doc_id string, text string"),
+        licences.known_licences(spark)).collect()}
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MIT", "MPL-2.0"} <= set(texts)
+    for name in texts:
+        assert found[name] == found[f"{name} in code"] == [name]
+    assert found["owned"] == ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"]
+    assert found["header"] == ["Apache-2.0"] and "changed" not in found
+    assert found["rights"] == ["LicenseRef-All-Rights-Reserved"]
+
+
 def test_growing_shards_moves_few_records(spark, documents):
     rows = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     found = sharding.shard_documents(rows, [1.0, 1.0, 2.0], added=(1.0,)).toPandas()
