@@ -300,9 +300,11 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
 
     # log10 of (n + 1), and of the lattice's probability.
     base_part = F.log10(F.col("n") + 1)
-    lattice_part = F.log10(F.greatest(F.col("n") - discount, F.lit(0.0))
-                           + spelled_mass * (1 - END_SHARE) * F.exp("spelled")
-                           + F.lit(1e-300)) - float(np.log10(total + 1))
+    # The spelling of a long word is too small for a float, so it stays a logarithm.
+    counted = F.greatest(F.col("n") - discount, F.lit(0.0))
+    spelled = F.col("spelled") + float(np.log(spelled_mass * (1 - END_SHARE)))
+    lattice_part = (F.when(counted > 0, F.log(counted + F.exp(spelled))).otherwise(spelled)
+                    / float(np.log(10)) - float(np.log10(total + 1)))
     parts = counts.select("word", "n", base_part.alias("base"), lattice_part.alias("lattice"))
     often = parts.where(F.col("n") >= max(1, total // FREQUENT)).toArrow()
     order = np.argsort(often.column("word").to_numpy().view(np.uint64))
@@ -326,7 +328,9 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
                 so_far = np.arange(len(own)) - words.first[text]
                 same = repeats(own, text)
                 adapted = -np.log10(so_far + REPEAT)
-                adapted[known] += np.log10(same[known] + REPEAT * 10 ** lattice[place])
+                adapted[known] += np.where(
+                    same[known] == 0, np.log10(REPEAT) + lattice[place],
+                    np.log10(np.maximum(same[known], 1) + REPEAT * 10 ** lattice[place]))
                 # Other words are rare: their lattice probability matters at their first use alone.
                 adapted[rest] += np.log10(np.where(same[rest] > 0, same[rest], REPEAT))
                 ends = np.searchsorted(text[rest], np.arange(count + 1)).astype(np.int32)

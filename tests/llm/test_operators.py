@@ -104,6 +104,19 @@ def test_likelihood_counts_and_spellings(documents):
     assert likelihood.log_likelihood(documents.limit(0), F.lit(True), vocabulary).count() == 0
 
 
+def test_every_part_of_a_long_word_counts(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # Made up for the test: unbroken runs of letters and signs.
+    rows = [(0, "some words to learn from")] + [(n, "q7#日本" * 500 * n) for n in (1, 2, 3)]
+    found = {r.doc_id: r.score for r in likelihood.log_likelihood(
+        spark.createDataFrame(rows, "doc_id int, text string"), F.col("doc_id") == 0, vocabulary).collect()}
+    assert found[1] < -1000
+    assert found[3] - found[2] == pytest.approx(found[2] - found[1], rel=1e-6)
+    learned = likelihood.log_likelihood(spark.createDataFrame(rows[:2], "doc_id int, text string"),
+                                        F.lit(True), vocabulary).collect()
+    assert all(np.isfinite(row.score) for row in learned)
+
+
 def test_spelling_sums_over_all_segmentations():
     def table(entries):
         names = [name for name, _ in entries]
