@@ -2,16 +2,18 @@
 
 A passage is a run of lines with the same quote level (the number of ``>`` before them), up to a
 blank line. Its hash ignores case, white space and punctuation, so re-wrapped quotes still match. The
-original of a quoted passage is the earliest message of the same scope that has it as its own text.
+original of a quoted passage is the latest earlier message of the same scope that has it as its own text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaylake.llm.storage import stored
 
+#: Periods that the messages are divided into, so that no task holds all uses of a common passage.
+PERIODS = 64
 _BREAK = "\x01"
 
 
@@ -40,22 +42,61 @@ def without_quotes(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?m)^\s*>[^\n]*\n?", ""))
 
 
+def quoted_originals(found: DataFrame) -> DataFrame:
+    """The quotes among (scope, message_id, sent, level, passage), each with its ``original``.
+
+    That is the struct (sent, message_id) of the latest earlier message with the passage at level 0.
+    The last original is carried forward within a period, and from the last of each period to later ones.
+    """
+    borders = (found.select("sent").distinct().orderBy(F.xxhash64("sent")).limit(PERIODS - 1)
+               .agg(F.collect_list("sent").alias("borders")))
+    found = found.crossJoin(F.broadcast(borders)).withColumn("period", F.size(F.filter(
+        "borders", lambda border: border <= F.col("sent")))).drop("borders")
+    own = F.struct("sent", "message_id")
+    # Of messages sent at once, quotes come first, so they don't find the others.
+    so_far = (Window.partitionBy("scope", "passage", "period")
+              .orderBy("sent", F.col("level") == 0, "message_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lasts = (found.where("level = 0").groupBy("scope", "passage", "period").agg(F.max(own).alias("last"))
+             .groupBy("scope", "passage").agg(F.collect_list(F.struct("period", "last")).alias("lasts")))
+    before = F.array_max(F.filter("lasts", lambda other: other["period"] < F.col("period")))
+    return (found.withColumn("inside", F.last(F.when(F.col("level") == 0, own), True).over(so_far))
+            .where("level > 0").join(lasts, ["scope", "passage"])
+            .withColumn("original", F.coalesce("inside", before["last"]))
+            .where("original is not null").drop("period", "inside", "lasts"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id): the message that each quoting message replies to.
 
-    That is the original of its least nested quote; among several, the latest one.
+    That is an original of its least nested quotes: the one that has most of these passages; among
+    several, the latest one.
     """
-    found = (messages.where("message_id is not null and text is not null")
-             .select("scope", "message_id", "sent", F.explode(passages(F.col("text"))).alias("part"))
-             .select("scope", "message_id", "sent", level(F.col("part")).alias("level"),
-                     passage_hash(F.col("part")).alias("passage")).where("passage is not null"))
-    originals = (found.where("level = 0").groupBy("scope", "passage")
-                 .agg(F.min(F.struct("sent", "message_id")).alias("original")))
-    return (found.where("level > 0").join(originals, ["scope", "passage"])
-            .where("original.sent < sent").groupBy("message_id")
-            .agg(F.max(F.struct(-F.col("level"), "original.sent", "original.message_id"))
-                 .alias("best"))
-            .select("message_id", F.col("best.message_id").alias("parent_id")))
+    found = stored(messages.where("message_id is not null and text is not null and sent is not null")
+                   .select("scope", "message_id", "sent", F.explode(passages(F.col("text"))).alias("part"))
+                   .select("scope", "message_id", "sent", level(F.col("part")).alias("level"),
+                           passage_hash(F.col("part")).alias("passage")).where("passage is not null"),
+                   "passages")
+    quotes = stored(quoted_originals(found).groupBy("message_id", "level")
+                    .agg(F.collect_set("passage").alias("quoted"),
+                         F.collect_set("original").alias("originals"))
+                    .groupBy("message_id")
+                    .agg(F.min_by(F.struct("quoted", "originals"), "level").alias("least"))
+                    .select("message_id", "least.*"), "quotes")
+    links = quotes.where("size(originals) = 1").select(
+        "message_id", F.col("originals")[0]["message_id"].alias("parent_id"))
+    several = quotes.where("size(originals) > 1")
+    if several.isEmpty():
+        return links
+    # A later message can have repeated a part of the one that is quoted.
+    choices = several.select("message_id", "quoted", F.explode("originals").alias("original"))
+    held = (found.where("level = 0").select(F.col("message_id").alias("parent_id"), "passage")
+            .join(choices.select(F.col("original.message_id").alias("parent_id")).distinct(), "parent_id")
+            .groupBy("parent_id").agg(F.collect_set("passage").alias("held")))
+    return links.unionByName(
+        choices.withColumn("parent_id", F.col("original.message_id")).join(held, "parent_id")
+        .groupBy("message_id").agg(F.max_by("parent_id", F.struct(
+            F.size(F.array_intersect("quoted", "held")), "original")).alias("parent_id")))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

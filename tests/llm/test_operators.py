@@ -199,6 +199,18 @@ def test_quotes_link_messages(spark):
     assert got["d"] == (None, "d", 0, "Other scope.") and got["e"] == (None, "e", 0, None)
 
 
+def test_quotes_link_to_the_latest_message_with_the_passage(spark):
+    # Made up for the test: short turns that are said again and again.
+    rows = [("s", n, n, "Continue." if n % 5 == 3 else f"Part {n}.") for n in range(200)]
+    rows += [("s", 1000 + n, n, f"> Continue.\nAnswer {n}.") for n in (3, 4, 8, 9, 150, 199)]
+    rows += [("t", 2000, 1, "Thanks.\n\nIt works."), ("t", 2001, 2, "Thanks."),
+             ("t", 2002, 3, "> Thanks.\n>\n> It works.\nGood."), ("t", 2003, 4, "> Thanks.\n\n> Good.\nBye.")]
+    found = quotations.reply_links(spark.createDataFrame(
+        rows, "scope string, message_id int, sent int, text string"))
+    assert {r.message_id: r.parent_id for r in found.collect()} == {
+        1004: 3, 1008: 3, 1009: 8, 1150: 148, 1199: 198, 2002: 2000, 2003: 2002}
+
+
 def test_benchmark_text_is_found_in_place(spark, documents):
     items = spark.createDataFrame([(1, "W10, w11 w12 w13 w14 w15 w16 w17 w18 w19 w20!"), (2, "one two"),
                                    (3, None), (4, ""), (None, "é ü")], "item_id int, text string")
