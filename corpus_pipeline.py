@@ -32,13 +32,21 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates.
+    """One row of each group of near duplicates: the one with the smallest doc_id, if any has one.
 
-    Rows with the same doc_id are one document. Rows without doc_id stay.
+    Rows are told apart by their place in the stored table, as a doc_id can be missing or repeated.
     """
-    groups = jaccard.similar_documents(docs, size=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_row", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+    groups = jaccard.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                       size=5, percent=80)
+    place = ["file", "place"]
+    kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(*[F.col(f"doc_id.{name}").alias(name) for name in place]))
+    return (keyed.select("*", *[F.col(f"_row.{name}").alias(f"_{name}") for name in place])
+            .join(kept, (F.col("_file") == F.col("file")) & (F.col("_place") == F.col("place")), "left_semi")
+            .select(*docs.columns))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

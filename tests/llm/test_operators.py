@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quaylake.llm import (decontamination, jaccard, licences, likelihood, neighbours, packing,
                           quality, quotations, sharding, toxicity)
+from quaylake.llm.storage import stored
 
 # Invented words; the numbers make texts differ.
 LONG = " ".join(f"word{n % 977} other{n % 991}" for n in range(6000))
@@ -43,6 +45,16 @@ def test_similar_documents_are_grouped(documents):
     assert jaccard.similar_documents(documents.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    other = " ".join(f"v{n}" for n in range(120))
+    rows = [(1, BASE, "a"), (1, BASE, "a"), (2, BASE, "b"), (2, other, "c"), (None, BASE, "d"),
+            (None, LONG, "e"), (None, LONG, "e"), (3, None, "f")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string"), "documents")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.source, r.doc_id) for r in kept.collect()) == [("a", 1), ("c", 2), ("e", None), ("f", 3)]
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = []
