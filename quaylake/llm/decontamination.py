@@ -27,14 +27,14 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 _FIRST = 0x10000  # characters from here on stand for words
 
 
-def _patterns(items: list[tuple[str, np.ndarray]], window: int) -> tuple[np.ndarray, dict]:
-    """The sorted hashes of all words, and the items that each pattern is in."""
+def _patterns(items: list[tuple[str | None, np.ndarray]], window: int) -> tuple[np.ndarray, dict]:
+    """The sorted hashes of all words, and the items with an item_id that each pattern is in."""
     known = np.unique(np.concatenate([words for _, words in items]))
     patterns: dict[str, set[str]] = {}
     for item, words in items:
         text = _as_characters(words, known)
         for begin in range(max(1, len(text) - window + 1)):
-            patterns.setdefault(text[begin:begin + window], set()).add(item)
+            patterns.setdefault(text[begin:begin + window], set()).update([] if item is None else [item])
     return known, patterns
 
 
@@ -47,11 +47,10 @@ def _as_characters(hashes: np.ndarray, known: np.ndarray) -> str:
 def benchmark_parts(benchmark: DataFrame, window: int) -> Iterator[tuple[np.ndarray, dict]]:
     """Patterns of (item_id, text) rows, in parts of bounded size.
 
-    Items without words or without an item_id have no patterns. Rows that repeat an item_id
-    belong to one item.
+    Items without words have no patterns. Rows that repeat an item_id belong to one item.
     """
     held, count = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").dropna()
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     for item, text in rows.toLocalIterator():
         hashes = split_words(pa.array([text]), ALPHANUMERIC).hashes()
         if held and count + len(hashes) > AUTOMATON_WORDS:
@@ -70,7 +69,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Returns the struct ``document`` of the columns to keep, n_words, hit_words (positions of the
     words inside any hit, from 0), spans (begin and end of each run of hit words, in characters of the
-    original text) and item_ids (items hit, sorted as text). Words are lower-case letters, digits and
+    original text) and item_ids (items hit, sorted as text; those without an item_id are left out). Words are lower-case letters, digits and
     characters beyond ASCII. An item with fewer than ``window`` words is one pattern. A null or empty
     text, like an empty benchmark, gives no words or no hits.
     """

@@ -229,7 +229,8 @@ def test_benchmark_text_is_found_in_place(spark, documents):
     found = {r.document.doc_id: r for r in decontamination.benchmark_hits(documents, items).collect()}
     assert found[1].hit_words == list(range(10, 21)) and found[1].item_ids == ["1"]
     assert [BASE[s.begin:s.end] for s in found[1].spans] == [" ".join(f"w{n}" for n in range(10, 21))]
-    assert found[7].item_ids == ["2"] and found[11].hit_words == [] and found[4].n_words == 0
+    assert found[7].item_ids == ["2"] and found[4].n_words == 0
+    assert found[11].hit_words == [0, 1] and found[11].item_ids == []
     none = decontamination.benchmark_hits(documents, items.limit(0))
     assert none.where(F.size("hit_words") > 0).count() == 0 and none.count() == len(TEXTS)
 
