@@ -331,8 +331,6 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
                 adapted[known] += np.where(
                     same[known] == 0, np.log10(REPEAT) + lattice[place],
                     np.log10(np.maximum(same[known], 1) + REPEAT * 10 ** lattice[place]))
-                # Other words are rare: their lattice probability matters at their first use alone.
-                adapted[rest] += np.log10(np.where(same[rest] > 0, same[rest], REPEAT))
                 ends = np.searchsorted(text[rest], np.arange(count + 1)).astype(np.int32)
                 yield pa.record_batch(
                     [pa.array(np.arange(row, row + count)), part.column("doc_id"),
@@ -347,11 +345,16 @@ def log_likelihood(documents: DataFrame, learn: Column, vocabulary: str) -> Data
     rows = stored(texts.mapInArrow(score, f"row long, doc_id {kind}, learn boolean, words long, "
                                           "known long, base double, lattice double, "
                                           "rare array<long>"), "text_scores")
+    # The first use of a word stays a logarithm; the later ones have their number before them added.
+    share = REPEAT * F.pow(F.lit(10.0), F.col("lattice"))
+    later = F.when(F.col("times") > 1, F.aggregate(
+        F.sequence(F.lit(1).cast("long"), F.col("times") - 1), F.lit(0.0),
+        lambda so_far, before: so_far + F.log10(before + share))).otherwise(0.0)
     rare = (rows.select("row", F.explode("rare").alias("word")).groupBy("row", "word")
             .agg(F.count(F.lit(1)).alias("times")).join(parts, "word").groupBy("row")
             .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
                  F.sum(F.col("times") * F.col("base")).alias("rare_base"),
-                 F.sum("lattice").alias("rare_lattice")))
+                 F.sum(F.col("lattice") + float(np.log10(REPEAT)) + later).alias("rare_lattice")))
     n_tokens = F.col("words") + 1
     end_base = float(np.log10(ends + 1))
     end_lattice = float(np.log10(REPEAT * (max(ends - discount, 0) + spelled_mass * END_SHARE)

@@ -129,6 +129,17 @@ def test_every_part_of_a_long_word_counts(spark):
     assert all(np.isfinite(row.score) for row in learned)
 
 
+def test_repeats_score_alike_for_rare_and_frequent_words(spark, monkeypatch):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(0, "tea " * 300 + "cup pot"), (1, "tea " * 50 + "cup cup new new new")]
+    texts, scores = spark.createDataFrame(rows, "doc_id int, text string"), []
+    for frequent in (likelihood.FREQUENT, 1):  # all known words are frequent, or none is
+        monkeypatch.setattr(likelihood, "FREQUENT", frequent)
+        found = likelihood.log_likelihood(texts, F.col("doc_id") == 0, vocabulary).collect()
+        scores.append([row.score for row in sorted(found, key=lambda row: row.doc_id)])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_spelling_sums_over_all_segmentations():
     def table(entries):
         names = [name for name, _ in entries]
