@@ -43,6 +43,11 @@ def customer_order_summary(customers: DataFrame, addresses: DataFrame,
                          F.sum(amount).alias("total_order_amount"),
                          F.min(day).alias("first_order_date"),
                          F.max(day).alias("last_order_date")))
+    return join_summary(customers, addresses, per_customer)
+
+
+def join_summary(customers: DataFrame, addresses: DataFrame, per_customer: DataFrame) -> DataFrame:
+    """Join the order measures of each customer with contact details and current address."""
     joined = (customers.join(addresses.select(*SUMMARY_COLUMNS[:1], *SUMMARY_COLUMNS[5:]),
                              "customer_id", "inner")
               .join(per_customer, "customer_id", "inner"))

@@ -1,14 +1,9 @@
-"""One daily delivery end to end.
+"""One daily load end to end.
 
-check arrival -> land and archive new inbox files (fail when none) -> append newly
-landed files to bronze (streams over the landing folder, one
-checkpoint each) -> validate into silver clean -> apply changes to the keyed silver
-tables -> flatten order lines -> replace the gold tables.
-
-Each stage is a Spark job; the order is fixed so that nothing writes upstream of a
-stage while it runs.  A broken fail rule stops its feed's chain (the failing table
-writes nothing, later stages of that feed and gold are skipped, earlier tables keep what
-they have) and is reported per table in the run report.
+It checks which feeds arrived, lands and archives the new inbox files, and loads the landed files that
+no earlier run has loaded, one delivery at a time: first those that had landed before, then the new ones by
+the UTC date of their modification in the inbox. Each delivery is a run of its own (see
+``deliveries``). One that breaks a fail rule is recorded and left out, and later ones load as usual.
 """
 
 from __future__ import annotations
@@ -19,20 +14,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaylake.operators.quality import QualityRuleViolation
+from quaylake.plans.deliveries import FAILED, RetailTables
 from quaylake.sources import inbox, manifest, store
-from quaylake.streaming.pipeline import GOLD_TABLES, Lakehouse
-
-CUSTOMER_JSON_SCHEMA = ("customer_id bigint, customer_name string, date_of_birth string, "
-                        "telephone string, email string, created_date string, "
-                        "loyalty_tier string, _corrupt_record string")
-ORDER_JSON_SCHEMA = (f"order_id bigint, customer_id bigint, order_timestamp string, "
-                     f"payment_method string, items {inbox.ITEMS_TYPE}, order_status string, "
-                     f"_corrupt_record string")
-ADDRESS_COLUMNS = ["address_line_1", "city", "state", "postcode", "created_date", "country"]
-
-#: Bronze column with the delivered fields that have no column of their own, as text by name.
-OTHER_FIELDS = "other_fields"
 
 
 def _landed_key(path: Column) -> Column:
@@ -41,121 +24,82 @@ def _landed_key(path: Column) -> Column:
                             r"^.*?(" + manifest.LANDING_PREFIX.rstrip("/") + "/)", "$1")
 
 
-def json_rows(lines: DataFrame, schema: str) -> DataFrame:
-    """Rows of JSON lines (value, source_file): the schema's fields, and all others as text."""
-    row = F.from_json("value", schema, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    parsed = (lines.where(F.trim("value") != "")
-              .select(row.alias("row"), F.from_json("value", "map<string,string>").alias("all"),
-                      "source_file"))
-    named = parsed.schema["row"].dataType.fieldNames()
-    others = F.map_filter("all", lambda name, _: ~name.isin(named))
-    return parsed.select("row.*", F.when(F.size(others) > 0, others).alias(OTHER_FIELDS),
-                         "source_file")
-
-
-def address_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Rows of address files, each bound by the names in its own header."""
-    bound = inbox.bind_csv(inbox.read_lines(spark, paths)).where(F.trim("line") != "")
-    unnamed = F.array_except(F.array_compact("_header"),
-                             F.array(*[F.lit(c) for c in ["customer_id", *ADDRESS_COLUMNS]]))
-    others = F.map_from_entries(F.transform(unnamed, lambda name: F.struct(
-        name, F.try_element_at("_fields", F.array_position("_header", name).cast("int")))))
-    return bound.select(
-        inbox.csv_column("customer_id").try_cast("bigint").alias("customer_id"),
-        *[inbox.csv_column(c).alias(c) for c in ADDRESS_COLUMNS],
-        F.when(F.size(others) > 0, others).alias(OTHER_FIELDS),
-        _landed_key(F.col("file_key")).alias("source_file"))
-
-
-def ingest_landed(lake: Lakehouse, landing: str, load_time: dt.datetime | None = None) -> None:
-    """Append rows of newly landed files to the three bronze tables.
-
-    ``landing`` is the landing folder. A delivered field that bronze has no column for is kept in
-    ``other_fields``, so new fields arrive without a change of the tables.
+def landed_files(spark: SparkSession, store_root: str) -> DataFrame:
+    """The landed files of the three feeds: object_key, last_modified and feed. Empty files are left out."""
+    landing = f"{store_root.rstrip('/')}/{manifest.LANDING_PREFIX.rstrip('/')}"
+    feed = manifest.feed_of(F.concat(F.lit(manifest.INBOX_PREFIX), F.col("object_key")))
+    return (manifest.list_store(spark, landing).withColumn("feed", feed).where("feed IS NOT NULL")
+            .select(F.concat(F.lit(manifest.LANDING_PREFIX), F.col("object_key")).alias("object_key"),
+                    "last_modified", "feed"))
+
+
+def read_landed(spark: SparkSession, store_root: str, keys: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The rows of landed files, given by feed, with all columns delivered. Blank lines are no rows."""
+    feeds = {}
+    for feed, own in keys.items():
+        paths = [f"{store_root.rstrip('/')}/{key}" for key in sorted(own)]
+        if feed == "addresses":
+            lines = inbox.read_lines(spark, paths)
+        else:
+            lines = spark.read.text(paths, lineSep="\n").select(
+                F.col("_metadata.file_path").alias("file_key"), F.col("value").alias("line"))
+        lines = lines.where(F.trim("line") != "").withColumn("file_key", _landed_key(F.col("file_key")))
+        feeds[feed] = {
+            "customers": lambda: inbox.json_rows(lines, inbox.CUSTOMER_JSON_FIELDS),
+            "orders": lambda: inbox.json_rows(lines, inbox.ORDER_JSON_FIELDS),
+            "addresses": lambda: inbox.csv_rows(lines, {"customer_id": "bigint"})}[feed]()
+    return feeds
+
+
+def load_landed(tables: RetailTables, store_root: str, dates: DataFrame | None = None) -> list[int]:
+    """Load the landed files that ``tables`` hasn't loaded yet; returns the numbers of the runs.
+
+    A file that was overwritten since is new. ``dates`` (object_key, run_date) deals files to
+    deliveries; the others come first, as one delivery. The new files are listed on the driver, as
+    Spark's readers list the files of any table they read.
     """
-    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-    def stream(feed: str, pattern: str) -> DataFrame:
-        return (lake.spark.readStream.option("pathGlobFilter", pattern)
-                .option("recursiveFileLookup", "true").text(f"{landing.rstrip('/')}/{feed}")
-                .select("value", F.col("_metadata.file_path").alias("file_path"),
-                        _landed_key(F.col("_metadata.file_path")).alias("source_file")))
-
-    lake.load_bronze("bronze_customers", json_rows(stream("customers", "customers_*.json"),
-                                                   CUSTOMER_JSON_SCHEMA), load_time=load_time)
-    lake.load_bronze("bronze_orders", json_rows(stream("orders", "orders_*.json"),
-                                                ORDER_JSON_SCHEMA), load_time=load_time)
-    lake.load_bronze_files("bronze_addresses", stream("addresses", "addresses_*.csv"),
-                           lambda paths: address_rows(lake.spark, paths), "ingestion_date", load_time)
-
-
-FEED_TABLES = {
-    "customers": ["silver_customers_clean", "silver_customers", "customer_history_scd2"],
-    "addresses": ["silver_addresses_clean", "silver_addresses"],
-    "orders": ["silver_orders_clean", "silver_orders"],
-}
-BRONZE_TABLES = ["bronze_customers", "bronze_orders", "bronze_addresses"]
-
-
-def refresh_tables(lake: Lakehouse) -> dict[str, str]:
-    """Bring silver and gold up to date from bronze; return a status per table.
-
-    Each feed's silver tables are refreshed in dependency order.  A broken fail rule
-    stops that feed's chain: the failing table writes nothing, the tables after it are
-    skipped, and the other feeds still refresh.  Gold joins all three feeds, so it is
-    refreshed only when every silver table was.
-    """
-    refresh = {"customers": lake.refresh_customers, "addresses": lake.refresh_addresses,
-               "orders": lake.refresh_orders}
-    status: dict[str, str] = {}
-    for feed, feed_tables in FEED_TABLES.items():
-        try:
-            refresh[feed]()
-            status.update({t: "refreshed" for t in feed_tables})
-        except QualityRuleViolation as failure:
-            for t in feed_tables:
-                status[t] = (f"failed: {failure}" if t == failure.table
-                             else "skipped: an upstream table failed")
-    if all(v == "refreshed" for v in status.values()):
-        lake.refresh_gold()
-        status.update({t: "refreshed" for t in GOLD_TABLES})
+    spark = tables.spark
+    new = landed_files(spark, store_root).join(
+        tables.read("loaded_files"), ["object_key", "last_modified"], "left_anti")
+    if dates is not None:
+        new = new.join(dates, "object_key", "left")
     else:
-        status.update({t: "skipped: an upstream table failed" for t in GOLD_TABLES})
-    return status
-
-
-def run_report(lake: Lakehouse, run_id: str, files: int, status: dict[str, str]) -> DataFrame:
-    """One row per table: its status in this run and its row count after the run."""
-    spark = lake.spark
-    rows = []
-    for t in BRONZE_TABLES + [t for ts in FEED_TABLES.values() for t in ts] + GOLD_TABLES:
-        count = lake.read(t).count() if lake.exists(t) else None
-        rows.append((run_id, files, t, status.get(t, "refreshed"), count))
-    return spark.createDataFrame(
-        rows, "run_id string, files_landed bigint, table_name string, status string, rows bigint")
-
-
-def daily_load(lake: Lakehouse, listing: DataFrame, store_root: str, cutoff: str,
+        new = new.withColumn("run_date", F.lit(None).cast("date"))
+    deliveries: dict[dt.date | None, list] = {}
+    for row in new.collect():
+        deliveries.setdefault(row["run_date"], []).append(row)
+    call, runs = uuid.uuid4().hex, []
+    for date in sorted(deliveries, key=lambda day: day or dt.date.min):
+        keys: dict[str, list[str]] = {}
+        for row in deliveries[date]:
+            keys.setdefault(row["feed"], []).append(row["object_key"])
+        files = spark.createDataFrame([(row["object_key"], row["last_modified"]) for row in deliveries[date]],
+                                      "object_key string, last_modified timestamp")
+        runs.append(tables.load(f"{call}/{date or 'landed before'}", read_landed(spark, store_root, keys),
+                                date, files))
+    return runs
+
+
+def daily_load(tables: RetailTables, listing: DataFrame, store_root: str, cutoff: str,
                raise_failures: bool = False) -> DataFrame:
-    """Run one delivery: land and archive new files, then refresh every table.
+    """Land and archive the inbox files that are newer than ``cutoff``, and load what has landed.
 
-    Raises ``NoFilesCopied`` (and refreshes nothing) when no inbox file is newer than
-    ``cutoff``.  Returns the run report (one row per table, with its status); arrival
-    and alert rows are stored under the run's folder.  With ``raise_failures`` a broken
-    fail rule is raised after the other feeds have been refreshed, so a scheduler sees
-    the run fail.
+    Raises ``NoFilesCopied``, and loads nothing, when no inbox file is newer. Returns the run
+    history of this load: a row per run and table with its status. Arrival and alert rows are stored
+    in a folder of this load. With ``raise_failures``, a broken fail rule is raised after all
+    deliveries were loaded, so a scheduler sees the load fail. A load that was stopped can be called again.
     """
-    run_id = uuid.uuid4().hex
-    work = f"{lake.root}/runs/{run_id}"
+    work = f"{tables.root}/loads/{uuid.uuid4().hex}"
     manifest.feed_arrival_check(listing).write.parquet(f"{work}/arrival")
     manifest.load_alerts(listing, cutoff).write.parquet(f"{work}/alerts")
     moved = store.transfer_new_files(listing, store_root, cutoff, work)
-    files = moved.count()
-    ingest_landed(lake, f"{store_root.rstrip('/')}/{manifest.LANDING_PREFIX}")
-    status = refresh_tables(lake)
-    report = run_report(lake, run_id, files, status)
-    report.write.parquet(f"{work}/report")
-    failed = {t: s for t, s in status.items() if s.startswith("failed")}
+    dates = moved.join(listing, F.col("source_key") == F.col("object_key")).select(
+        F.col("landed_key").alias("object_key"), F.to_date("last_modified").alias("run_date"))
+    runs = load_landed(tables, store_root, dates)
+    tables.register()
+    history = tables.run_history().where(F.col("run_no").isin(runs))
+    failed = history.where(F.col("status") == FAILED).select("run_no", "table_name", "broken_rules").collect()
     if raise_failures and failed:
-        raise RuntimeError(f"daily load {run_id} failed: {failed}")
-    return lake.spark.read.parquet(f"{work}/report")
+        raise RuntimeError("deliveries broke fail rules: " + "; ".join(
+            f"run {row['run_no']}, {row['table_name']}: {row['broken_rules']}" for row in failed))
+    return history

@@ -159,6 +159,40 @@ def ingest_csv(lines: DataFrame, types: list[tuple[str, str]], load_time) -> Dat
         F.lit(load_time).cast("timestamp").alias("ingestion_timestamp"))
 
 
+# --- deliveries with any columns --------------------------------------------------------------
+
+def json_rows(lines: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
+    """One row per JSON line with the declared fields, every other delivered one, and its file.
+
+    Other fields get the type that fits all lines. A line that isn't a JSON object gives nulls
+    and keeps its text in ``corrupt_record``.
+    """
+    fields = hinted_fields(lines, dict(declared), declared)
+    return (parse_json_lines(lines, fields, "file_key")
+            .withColumnRenamed("file_key", "input_file_path"))
+
+
+def csv_rows(lines: DataFrame, types: dict[str, str]) -> DataFrame:
+    """One row per data line of CSV files with every column that a header names, and its file.
+
+    Columns are text as written, but for those in ``types``; a value that isn't of its type is null.
+    The header names are collected: as many as there are different columns.
+    """
+    bound = bind_csv(lines)
+    named = (bound.select(F.explode("_header").alias("name")).where("name IS NOT NULL")
+             .distinct().orderBy("name").collect())
+    names = [*types, *[row["name"] for row in named if row["name"] not in types]]
+    return bound.select(*[csv_column(name).try_cast(types.get(name, "string")).alias(name)
+                          for name in names], F.col("file_key").alias("input_file_path"))
+
+
+def delivered_rows(lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each feed in the inbox files of a delivery, with all columns delivered."""
+    return {"customers": json_rows(feed_lines(lines, "customers"), CUSTOMER_JSON_FIELDS),
+            "orders": json_rows(feed_lines(lines, "orders"), ORDER_JSON_FIELDS),
+            "addresses": csv_rows(feed_lines(lines, "addresses"), {"customer_id": "bigint"})}
+
+
 # --- bad lines and column types ---------------------------------------------------------------
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
