@@ -11,8 +11,8 @@ between sets save most of the work:
   with another. A set that is similar to its leader takes over the leader's answers: they are in one
   component, and no index entry of that component is examined for it again.
 * What is left in a list are blocks of entries with one component, set size and position. Whole
-  blocks are skipped when their positions or sizes rule out the similarity, or when they are in
-  the same component.
+  blocks are skipped when their positions or sizes rule out the similarity, when they are in the same
+  component, or when small bit tables of the sets show that one has too many members the other lacks.
 * A candidate pair with a common leader is decided from the overlaps with that leader, where these
   bound the pair's own overlap below the limit. Only the other pairs' texts are read again.
 
@@ -36,9 +36,11 @@ from quaylake.plans.identity import connected_components
 from quaylake.sources.tables import read_table
 
 #: A shingle is frequent if it makes up at least this share of all: 1 / HEAVY.
-HEAVY = 1 << 20
+HEAVY = 1 << 23
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 22
+#: 64-bit numbers in the bit table of a set, which shows members that another set lacks.
+TABLE = 8
 #: Rounds in which the sets of an index list are compared with a leader.
 LEADERS = 2
 #: Bits of the table of wanted texts, which lets a scan skip most other texts.
@@ -97,7 +99,7 @@ def shingle_sets(texts: DataFrame, size: int, percent: int,
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, magnitude = frequent.value
-        bits = np.zeros(1 << 20, dtype=bool)
+        bits = np.zeros(1 << 23, dtype=bool)
         bits[hashes & np.uint64(len(bits) - 1)] = True
         for batch in batches:
             for part in text_slices(batch):
@@ -109,12 +111,15 @@ def shingle_sets(texts: DataFrame, size: int, percent: int,
                     at = np.minimum(np.searchsorted(hashes, values[maybe]), len(hashes) - 1)
                     hit = hashes[at] == values[maybe]
                     keys[maybe[hit]] |= magnitude[at[hit]] << np.uint64(56)
-                sizes, marks, prefixes = [], [], []
+                sizes, marks, prefixes, tables = [], [], [], []
                 for begin, end in zip(first[:-1], first[1:]):
                     own = np.unique(keys[begin:end])
                     n = len(own)
                     spread = mix(own)
                     sizes.append(n)
+                    table = np.zeros(64 * TABLE, dtype=bool)
+                    table[spread & np.uint64(len(table) - 1)] = True
+                    tables.append(np.packbits(table))
                     marks.append((spread.sum(dtype=np.uint64), np.bitwise_xor.reduce(
                         spread * np.uint64(0xD6E8FEB86659FD93)) if n else np.uint64(0)))
                     prefixes.append(own[:n - (percent * n + 99) // 100 + 1 + n // EXTRA]
@@ -126,12 +131,15 @@ def shingle_sets(texts: DataFrame, size: int, percent: int,
                     [part.column("doc_id"), part.column("text_key"),
                      pa.array(sizes, pa.int64()), pa.array(marks[:, 0].copy()),
                      pa.array(marks[:, 1].copy()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                    names=["doc_id", "text_key", "n_shingles", "mark_a", "mark_b", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                     pa.ListArray.from_arrays(
+                         pa.array(np.arange(len(tables) + 1, dtype=np.int32) * TABLE),
+                         pa.array(np.concatenate(tables).view(np.int64)))],
+                    names=["doc_id", "text_key", "n_shingles", "mark_a", "mark_b", "prefix", "table"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(build, f"doc_id {kind}, text_key long, n_shingles long, mark_a long, "
-                                   "mark_b long, prefix array<long>")
+                                   "mark_b long, prefix array<long>, table array<long>")
 
 
 def _least_overlap(a: str, b: str, percent: int):
@@ -241,7 +249,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                      .agg(F.min("text_key").alias("id"),
                           F.min_by("row", "text_key").alias("row")), "set_classes")
     distinct = (sets.join(classes.select("row"), "row", "left_semi")
-                .select(F.col("text_key").alias("id"), F.col("n_shingles").alias("n"), "prefix"))
+                .select(F.col("text_key").alias("id"), F.col("n_shingles").alias("n"), "prefix", "table"))
     entries = distinct.select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
     index = stored(_with_partners(shared_entries(entries), percent,
                                   left_out=F.floor(F.col("n") / LEFT_OUT)), "shingle_index")
@@ -287,15 +295,26 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                      .where("low < high").select("shingle"))
         open_index = stored(_with_partners(placed.join(contested, "shingle"), percent), "open_index")
 
-    # Blocks of the lists that still touch several components.
+    # Blocks of the lists that still touch several components, with the bits that all of a block's sets
+    # have, and those that any has.
     block = ["component", "n", "pos"]
-    blocks = open_index.select("shingle", *block).distinct()
+    blocks = (open_index.join(distinct.select("id", "table"), "id").groupBy("shingle", *block).agg(
+        *[F.bit_and(F.col("table")[word]).alias(f"all{word}") for word in range(TABLE)],
+        *[F.bit_or(F.col("table")[word]).alias(f"any{word}") for word in range(TABLE)]))
+
+    def overlap_allowed(one: str, other: str) -> Column:
+        """Whether the members that sets of ``one`` surely have and ``other`` lacks leave enough overlap."""
+        lacking = [F.bit_count(F.col(f"all{word}_{one}").bitwiseAND(F.bitwise_not(f"any{word}_{other}")))
+                   for word in range(TABLE)]
+        return F.col(f"n_{one}") - sum(lacking[1:], lacking[0]) >= least
 
     def side(df: DataFrame, name: str) -> DataFrame:
         return df.select("shingle", *[F.col(c).alias(f"{c}_{name}")
                                       for c in df.columns if c != "shingle"])
     open_blocks = (side(blocks, "a").join(side(blocks, "b"), "shingle")
-                   .where((F.col("component_a") < F.col("component_b")) & alike_size & near))
+                   .where((F.col("component_a") < F.col("component_b")) & alike_size & near
+                          & overlap_allowed("a", "b") & overlap_allowed("b", "a"))
+                   .select("shingle", *[f"{c}_{side}" for side in "ab" for c in block]))
     pairs = candidates(
         open_blocks.join(side(open_index, "a"), ["shingle", *[f"{c}_a" for c in block]])
         .join(side(open_index, "b"), ["shingle", *[f"{c}_b" for c in block]])
