@@ -49,12 +49,23 @@ def test_one_row_of_each_group_is_kept(spark):
     other = " ".join(f"v{n}" for n in range(120))
     rows = [(1, BASE, "a"), (1, BASE, "a"), (2, BASE, "b"), (2, other, "c"), (None, BASE, "d"),
             (None, LONG, "e"), (None, LONG, "e"), (3, None, "f")]
-    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string"), "documents")
+    rows = [(*row, "x", 1, "y") for row in rows]  # columns named like those of the search
+    docs = stored(spark.createDataFrame(
+        rows, "doc_id long, text string, source string, file string, place int, row string"), "documents")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.source, r.doc_id) for r in kept.collect()) == [("a", 1), ("c", 2), ("e", None), ("f", 3)]
 
 
+def test_many_dissimilar_sets_share_a_long_list(spark):
+    """One passage makes up most of many texts, which are all a bit too different, but for some copies."""
+    passage = " ".join(f"common{n}" for n in range(80))
+    rows = [(n, passage + " " + " ".join(f"own{n}x{k}" for k in range(16))) for n in range(150)]
+    rows += [(1000 + n, text + " end") for n, text in rows[::10]]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {n: n % 1000 for n, _ in rows}
+
+
 def test_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = []
