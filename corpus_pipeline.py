@@ -36,17 +36,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by their place in the stored table, as a doc_id can be missing or repeated.
     """
-    keyed = docs.withColumn("_row", F.struct(
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id",
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
-    groups = jaccard.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"),
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")).alias("row"))
+    groups = jaccard.similar_documents(keyed.select(F.col("row").alias("doc_id"), "document.text"),
                                        size=5, percent=80)
-    place = ["file", "place"]
     kept = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(*[F.col(f"doc_id.{name}").alias(name) for name in place]))
-    return (keyed.select("*", *[F.col(f"_row.{name}").alias(f"_{name}") for name in place])
-            .join(kept, (F.col("_file") == F.col("file")) & (F.col("_place") == F.col("place")), "left_semi")
-            .select(*docs.columns))
+            .select(F.col("doc_id.file").alias("file"), F.col("doc_id.place").alias("place")))
+    return (keyed.join(kept, (F.col("row.file") == F.col("file")) & (F.col("row.place") == F.col("place")),
+                       "left_semi").select("document.*"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
