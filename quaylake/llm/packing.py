@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quaylake.llm.bytepairs import BytePairs
 from quaylake.llm.storage import numbered, stored
 from quaylake.llm.words import text_slices
 from quaylake.sources.tables import read_table
@@ -55,19 +56,34 @@ def byte_level_ranks(path: str) -> dict[bytes, int]:
             for token, number in content["model"]["vocab"].items() if token not in special}
 
 
-def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def _vocabulary(path: str) -> tuple[dict[bytes, int], BytePairs]:
+    """What ``_encoder`` needs; the names of special tokens are ordinary text here."""
+    pairs = BytePairs(path)
+    pairs.special = {}
+    return byte_level_ranks(path), pairs
 
 
-def _ids(encoder: tiktoken.Encoding, text: str | None, end: int) -> np.ndarray:
-    found = encoder.encode_to_numpy(text or "", disallowed_special=())
-    return np.append(found, end).astype("<u4")
+def _encoder(vocabulary: tuple[dict[bytes, int], BytePairs]) -> Callable[[str], np.ndarray]:
+    """A function for the ids of a text."""
+    ranks, pairs = vocabulary
+    fast = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:  # its pattern search gives up on very long white space
+            return pairs.encode(pa.array([text])).values.to_numpy()
+    return encode
 
-def document_pieces(texts: DataFrame, ranks: dict[bytes, int], end: int = 0,
+
+def _ids(encode: Callable[[str], np.ndarray], text: str | None, end: int) -> np.ndarray:
+    return np.append(encode(text or ""), end).astype("<u4")
+
+
+def document_pieces(texts: DataFrame, vocabulary: tuple[dict[bytes, int], BytePairs], end: int = 0,
                     capacity: int = CAPACITY) -> DataFrame:
     """Cut the ids of (doc_id, text, text_key) rows, each with ``end`` after it, at the capacity."""
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
@@ -193,9 +209,10 @@ def _joined(left: list, first_sequence: int, capacity: int) -> list[tuple]:
     return rows
 
 
-def _checksums(pieces: DataFrame, texts: DataFrame, ranks: dict[bytes, int], end: int) -> DataFrame:
+def _checksums(pieces: DataFrame, texts: DataFrame, vocabulary: tuple[dict[bytes, int], BytePairs],
+               end: int) -> DataFrame:
     """Fill in ids_crc32 of the few pieces that were cut anew, from their texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     names = pieces.columns
     cut = pieces.where("ids_crc32 is null")
     found = (texts.select("text_key", "text")
@@ -222,7 +239,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 0,
     """Place every token of (doc_id, text) rows in a sequence of at most ``capacity`` tokens.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file, read where this is called. A
-    document is the ids of its text and then the id ``end``; a null text is empty. Returns a row
+    document is the ids of its text and then the id ``end``; a null text is empty. The name of a special
+    token in a text is ordinary text. Returns a row
     per piece: doc_id, start (in its document), length, ids_crc32 (of the ids as little-endian 32-bit
     numbers), doc_tokens, sequence_id and offset (in the sequence). Repeated rows are packed each by
     itself. Other columns are ignored.
@@ -230,9 +248,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 0,
     if capacity % UNIT:
         raise ValueError(f"the capacity must be a multiple of {UNIT}")
     spark = documents.sparkSession
-    ranks = byte_level_ranks(tokenizer)
+    vocabulary = _vocabulary(tokenizer)
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    pieces = stored(document_pieces(texts, ranks, end, capacity), "document_pieces")
+    pieces = stored(document_pieces(texts, vocabulary, end, capacity), "document_pieces")
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     kind = F.ceil(F.col("length") / UNIT).cast("int")
@@ -267,7 +285,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end: int = 0,
             "text_key long, start long, length long, ids_crc32 long, doc_tokens long, "
             "sequence_id long, offset long")]))
     if any(row[4] is None for row in rows):
-        joined = _checksums(joined, texts, ranks, end)
+        joined = _checksums(joined, texts, vocabulary, end)
 
     base = used + len(left) + 1
     full = (pieces.where(F.col("length") == capacity)

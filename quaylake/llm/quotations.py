@@ -109,8 +109,12 @@ def conversations(messages: DataFrame) -> DataFrame:
     without message_id has no links. Repeated rows stay, and share their links. Other columns are
     ignored.
     """
-    messages = messages.select("scope", "message_id", "sent", "text")
-    links = stored(reply_links(messages), "reply_links")
+    # A message_id can be used again, in another scope or later. Parents are always sent earlier, so
+    # with the time as part of the key there are no circles.
+    key = F.when(F.col("message_id").isNotNull(), F.struct("scope", "sent", "message_id"))
+    messages = messages.select("scope", "message_id", "sent", "text", key.alias("message"))
+    links = stored(reply_links(messages.select("scope", F.col("message").alias("message_id"), "sent", "text")),
+                   "reply_links")
     # Double the known distance to an ancestor until all roots are reached.
     reached = links.select("message_id", F.col("parent_id").alias("root_id"),
                            F.lit(1).cast("long").alias("depth"))
@@ -124,8 +128,9 @@ def conversations(messages: DataFrame) -> DataFrame:
         reached = step.drop("moved")
         if step.where("moved").isEmpty():
             break
-    return (messages.join(links, "message_id", "left").join(reached, "message_id", "left")
-            .select("scope", "message_id", "parent_id",
-                    F.coalesce("root_id", "message_id").alias("root_id"),
+    return (messages.join(links.withColumnRenamed("message_id", "message"), "message", "left")
+            .join(reached.withColumnRenamed("message_id", "message"), "message", "left")
+            .select("scope", "message_id", F.col("parent_id.message_id").alias("parent_id"),
+                    F.coalesce("root_id.message_id", "message_id").alias("root_id"),
                     F.coalesce("depth", F.lit(0)).alias("depth"), "sent",
                     without_quotes(F.col("text")).alias("text")))

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quaylake.llm import (decontamination, jaccard, licences, likelihood, neighbours, packing,
@@ -337,3 +338,25 @@ def test_growing_shards_moves_few_records(spark, documents):
         assert sorted(slots) == list(range(len(slots)))
     odd = sharding.shard_documents(documents, [1.0] * 3).collect()
     assert len(odd) == len(TEXTS) and {r["size"] for r in odd if r.doc_id in (4, 5)} == {8}
+
+
+def test_very_long_white_space_is_packed(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = [(1, " " * 2_000_000 + "x"), (2, "a <|endoftext|>")]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    for doc_id, text in rows:
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
+        own = sorted((p.start, p.length, p.ids_crc32) for p in pieces if p.doc_id == doc_id)
+        assert own == [(start, length, zlib.crc32(ids[start:start + length].tobytes())) for start, length, _ in own]
+        assert sum(length for _, length, _ in own) == len(ids)
+
+
+def test_message_ids_that_are_used_again_make_no_circle(spark):
+    # Invented messages: each quotes the one before, and the first id comes back at the end.
+    rows = [("a", "m1", 1, "First words here."), ("a", "m2", 2, "> First words here.\n\nSecond words."),
+            ("a", "m1", 3, "> Second words.\n\nThird words."), ("b", "m1", 4, "Another list.")]
+    found = quotations.conversations(spark.createDataFrame(rows, "scope string, message_id string, sent int, text string"))
+    assert {(r.scope, r.sent): (r.parent_id, r.root_id, r.depth) for r in found.collect()} == {
+        ("a", 1): (None, "m1", 0), ("a", 2): ("m1", "m1", 1), ("a", 3): ("m2", "m1", 2), ("b", 4): (None, "m1", 0)}
