@@ -3,7 +3,9 @@
 The schema of the feed is stored next to its table.  The first run stores the
 schema it infers; every later run keeps the stored columns and types and adds any
 new top-level column as nullable, so a column that appears in newer files is null for
-rows of earlier runs and a known column never changes type.
+rows of earlier runs and a known column never changes type.  A changed schema is stored as a
+new version, in one file, before the run's rows.  No version is ever overwritten, so a run that
+stops at any point loses no type.
 
 Runs are idempotent: a run's rows go to its own ``run_no`` partition (dynamic
 partition overwrite), and the files it loaded are recorded only after its rows are
@@ -21,6 +23,10 @@ from quaylake.sources import inbox
 from quaylake.sources.tables import DELIVERY_LINES, FEED_FILES, read_table
 
 
+#: Columns are only ever added, so their number is the version.
+SCHEMA_VERSION = "version int, columns array<struct<name:string,type:string>>"
+
+
 class TrackedSchemaIngest:
     def __init__(self, spark: SparkSession, root: str, output: list[tuple[str, str]]):
         """``output`` lists the columns to publish (name, type) in order."""
@@ -49,12 +55,16 @@ class TrackedSchemaIngest:
             raise
 
     def stored_schema(self) -> list[tuple[str, str]]:
-        """Stored (column, type) pairs in the order they were added (one row per column)."""
+        """(column, type) pairs of the latest version, in the order they were added."""
         df = self._read_or_none(self.schema_path)
         if df is None:
             return []
-        return [(r["column_name"], r["data_type"])
-                for r in df.orderBy("position").collect()]
+        latest = df.agg(F.max(F.struct("version", "columns"))).first()[0]
+        return [(r["name"], r["type"]) for r in latest["columns"]] if latest else []
+
+    def _store_schema(self, schema: list[tuple[str, str]]) -> None:
+        (self.spark.createDataFrame([(len(schema), schema)], SCHEMA_VERSION)
+         .coalesce(1).write.mode("append").parquet(self.schema_path))
 
     def loaded_files(self) -> DataFrame | None:
         return self._read_or_none(self.loaded_path)
@@ -73,9 +83,8 @@ class TrackedSchemaIngest:
         for r in inbox.infer_json_types(lines).orderBy("column_name").collect():
             if r["column_name"] not in known:
                 schema.append((r["column_name"], r["data_type"]))
-        (self.spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(schema)],
-                                    "position int, column_name string, data_type string")
-         .coalesce(1).write.mode("overwrite").parquet(self.schema_path))
+        if len(schema) > len(known):
+            self._store_schema(schema)
         types = dict(schema)
         parsed = inbox.parse_json_lines(lines, list(schema), "file_key")
         published = {name for name, _ in self.output}

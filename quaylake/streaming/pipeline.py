@@ -10,12 +10,11 @@ Tables live under one root folder (on storage every executor reaches):
   raises *before* any row is written, and the rows passing the drop rules are written
   to the batch's own partition with dynamic partition overwrite, so a replayed batch
   replaces its own output instead of duplicating it.
-* silver keyed (latest value, history): the clean table is the change log,
-  partitioned by ``_bucket = pmod(xxhash64(key), buckets)``.  Each micro-batch names
-  the buckets it touched; those buckets are recomputed from the log (partition
-  pruning) and written with dynamic partition overwrite.  The target is never read
-  in the step that writes it, and the result is a set function of the log, so late,
-  replayed or reordered deliveries give the same table as one batch.
+* silver keyed (latest value, history): stored by ``_bucket = pmod(xxhash64(key), buckets)``.
+  Each micro-batch merges its changes into the buckets they touch and writes these as
+  new versions, so it reads neither the log of earlier changes nor the other buckets.
+  The result is a set function of all changes, so late, replayed or reordered deliveries
+  give the same table as one batch.
 * silver order lines: a stream over the clean orders that flattens items, checks the
   per-line fail rule and writes to the partition of the clean batch it came from.
 * gold: snapshots of the silver tables, recomputed on each refresh and published as a new version.
@@ -25,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -42,6 +42,9 @@ from quaylake.sources import tables
 
 BATCH = "_batch"
 BUCKET = "_bucket"
+KEYED_TABLES = ["silver_customers", "customer_history_scd2", "silver_addresses"]
+#: A row in the list of a keyed table's buckets; the last one of a bucket counts.
+BUCKET_VERSION = "written_ns long, bucket int, folder string"
 GOLD_TABLES = ["customer_order_summary", "gold_sales_summary"]
 
 BRONZE_COMMENTS = {
@@ -90,9 +93,18 @@ class Lakehouse:
         """Snapshot of a table, without its internal layout columns."""
         if table in GOLD_TABLES:
             return tables.read_published(self.spark, self.path(table))
+        if table in KEYED_TABLES:
+            return self.spark.read.parquet(*self._bucket_folders(table).values())
         df = self.spark.read.parquet(self.path(table))
         return df.drop(*[c for c in (BATCH, BUCKET) if c in df.columns])
 
+    def _bucket_folders(self, table: str) -> dict[int, str]:
+        """The current folder of each bucket of a keyed table."""
+        if not self.exists(table):
+            return {}
+        return dict(map(tuple, self.spark.read.schema(BUCKET_VERSION).parquet(self.path(table))
+                        .groupBy("bucket").agg(F.max_by("folder", "written_ns")).collect()))
+
     def read_metrics(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.metrics_path(table))
 
@@ -192,24 +204,34 @@ class Lakehouse:
 
     def refresh_keyed(self, log: str, target: str,
                       build: Callable[[DataFrame], DataFrame], key: str) -> None:
-        """Recompute the buckets of ``target`` touched by new rows of the change ``log``."""
+        """Merge new rows of the change ``log`` into the buckets of ``target`` that they touch."""
         buckets = self.buckets
+        schema = self.spark.read.parquet(self.path(log)).schema
+        columns = [name for name in schema.names if name not in (BATCH, BUCKET)]
 
         def process(batch: DataFrame, batch_id: int) -> None:
             touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            changes = (self.spark.read.parquet(self.path(log))
-                       .where(F.col(BUCKET).isin(touched)).drop(BATCH, BUCKET))
-            out = build(changes).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+            folders = self._bucket_folders(target)
+            before = [folders[bucket] for bucket in touched if bucket in folders]
+            rows = batch.select(*columns)
+            if before:
+                rows = self.spark.read.parquet(*before).select(*columns).unionByName(rows)
+            out = build(rows).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+            version = f"{self.path(target)}.versions/{uuid.uuid4().hex}"
             # One row per key (or version) after the build, so grouping the rows by bucket
             # is even and gives each rewritten bucket one file instead of one per task.
-            (out.repartition(BUCKET).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(self.path(target)))
-
-        stream = self._stream(log, self.spark.read.parquet(self.path(log)).schema)
-        self._run(stream.select(BUCKET).writeStream.foreachBatch(process), target)
+            out.repartition(BUCKET).write.partitionBy(BUCKET).parquet(version)
+            written = {r[0]: f"{version}/{BUCKET}={r[0]}" for r in
+                       self.spark.read.schema(out.schema).parquet(version).select(BUCKET).distinct().collect()}
+            if not written:  # no change has a sequence; an empty part keeps the columns
+                written = {-1: f"{version}/empty"}
+                out.drop(BUCKET).limit(0).write.parquet(written[-1])
+            (self.spark.createDataFrame([(time.time_ns(), *part) for part in written.items()], BUCKET_VERSION)
+             .coalesce(1).write.mode("append").parquet(self.path(target)))
+
+        self._run(self._stream(log, schema).writeStream.foreachBatch(process), target)
 
     # --- silver order lines -----------------------------------------------------------
 

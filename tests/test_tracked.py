@@ -1,3 +1,5 @@
+import pytest
+
 from quaylake.sources import tracked
 
 
@@ -25,6 +27,24 @@ def test_schema_grows_and_reruns_add_nothing(spark, tmp_path):
     assert rows == {(1, None, 1, True), (None, None, 1, False), (3, "gold", 2, True)}
 
 
+def test_a_stop_after_the_schema_loses_no_type(spark, tmp_path, monkeypatch):
+    ingest = tracked.TrackedSchemaIngest(spark, str(tmp_path / "t"), tracked.TRACKED_CUSTOMER_COLUMNS)
+    # Made-up lines; the code of the second delivery looks like text, that of the first is a number.
+    ingest.run(_lines(spark, [("c/customers_1.json", 1, '{"customer_id": 1, "code": 5}')]), 1)
+    later = _lines(spark, [("c/customers_2.json", 1, '{"customer_id": 2, "code": "7", "vip": true}')])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(tracked.inbox, "parse_json_lines", stop)
+        ingest.run(later, 2)
+    assert dict(ingest.stored_schema()) == {"code": "bigint", "customer_id": "bigint", "vip": "boolean"}
+    assert ingest.run(later, 2) == 1
+    assert {(r["customer_id"], r["code"], r["vip"]) for r in ingest.read_all().collect()} == \
+        {(1, 5, None), (2, 7, True)}
+
+
 def test_unforeseen_columns_are_stored(spark, tmp_path):
     ingest = tracked.TrackedSchemaIngest(spark, str(tmp_path / "t"),
                                          tracked.TRACKED_CUSTOMER_COLUMNS)
