@@ -298,7 +298,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     # Blocks of the lists that still touch several components, with the bits that all of a block's sets
     # have, and those that any has.
     block = ["component", "n", "pos"]
-    blocks = (open_index.join(distinct.select("id", "table"), "id").groupBy("shingle", *block).agg(
+    members = open_index.join(distinct.select("id", "table"), "id")
+    blocks = (members.groupBy("shingle", *block).agg(
         *[F.bit_and(F.col("table")[word]).alias(f"all{word}") for word in range(TABLE)],
         *[F.bit_or(F.col("table")[word]).alias(f"any{word}") for word in range(TABLE)]))
 
@@ -315,9 +316,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
                    .where((F.col("component_a") < F.col("component_b")) & alike_size & near
                           & overlap_allowed("a", "b") & overlap_allowed("b", "a"))
                    .select("shingle", *[f"{c}_{side}" for side in "ab" for c in block]))
+
+    def member_allowed(one: str, other: str) -> Column:
+        lacking = [F.bit_count(F.col(f"table_{one}")[word].bitwiseAND(F.bitwise_not(F.col(f"table_{other}")[word])))
+                   for word in range(TABLE)]
+        return F.col(f"n_{one}") - sum(lacking[1:], lacking[0]) >= least
+
     pairs = candidates(
-        open_blocks.join(side(open_index, "a"), ["shingle", *[f"{c}_a" for c in block]])
-        .join(side(open_index, "b"), ["shingle", *[f"{c}_b" for c in block]])
+        open_blocks.join(side(members, "a"), ["shingle", *[f"{c}_a" for c in block]])
+        .join(side(members, "b"), ["shingle", *[f"{c}_b" for c in block]])
+        .where(member_allowed("a", "b") & member_allowed("b", "a"))
         .withColumnsRenamed({"id_a": "a", "id_b": "b"}))
 
     # |b & c| <= |a & c| + |b - a|: known overlaps with a common leader a decide many pairs.
