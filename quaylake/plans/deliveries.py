@@ -15,6 +15,8 @@ What a run costs follows the delivery, not the history:
   rows into them, and writes new versions of these. The log of earlier changes isn't read.
 * The summaries come from stored partial results: amounts per customer and order, and for each day the
   set of its customers as bitmaps, which can be merged and counted without the day's order lines.
+* ``compact`` merges the small files that many runs leave behind. Streams that ``follow`` a table go on
+  as if nothing had happened.
 * Bronze takes columns that a delivery brings for the first time. They are null in earlier rows, and a
   known column never changes its type.
 """
@@ -23,10 +25,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,7 @@ from quaylake.operators.quality import RuleSet
 from quaylake.plans import gold, retail
 from quaylake.session import use_utc
 from quaylake.sources.inbox import ITEMS_TYPE
+from quaylake.sources.tables import delete_folder
 
 LEDGER = ("run_no int, delivery string, run_date date, table_name string, status string, as_of int, "
           "table_rows long, broken_rules string, "
@@ -44,6 +48,10 @@ LEDGER = ("run_no int, delivery string, run_date date, table_name string, status
           "parts array<struct<run:int,bucket:int,rows:long,path:string>>")
 
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+#: Status of the tables that a compaction rewrote, and of all others in its run.
+COMPACTED, UNCHANGED = "compacted", "unchanged"
+#: How far each stream has read: the last run whose rows it has passed on.
+READERS = "reader string, run_no int"
 
 CUSTOMER = ("customer_id bigint, customer_name string, date_of_birth date, email string, "
             "telephone string, created_date date")
@@ -173,13 +181,21 @@ def summary_of_customers(customers: DataFrame, addresses: DataFrame, orders: Dat
 class RetailTables:
     """The retail tables below ``root``; ``buckets`` is fixed for the life of the tables.
 
-    Only one run may be under way at a time. Readers go on undisturbed, as no file is ever changed.
+    ``only`` names the tables to keep, for loads that need just some; those they are made from are kept too.
+    It is fixed as well. Only one run may be under way at a time. Readers go on undisturbed, as no file is
+    ever changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16, only: Iterable[str] = TABLES):
         use_utc(spark)
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
         self.database = "quaylake_" + uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:12]
+        self.names, more = set(), set(only) | {"loaded_files", "set_aside"}
+        while more:
+            self.names |= more
+            more = {source for name in more for source in TABLES[name].reads} - self.names
+        self.written: set[str] = set()
+        self.replaced: list = []
         spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(f"{self.root}/ledger")
         ledger = self.ledger()
         last = ledger.agg(F.max("run_no")).first()[0]
@@ -227,6 +243,7 @@ class RetailTables:
         rows = rows.select(*names)
         if key is None:
             rows.write.parquet(path)
+            self.written.add(path)
             count = self.spark.read.schema(self.columns(table)).parquet(path).count()
             return [{"run": run, "bucket": None, "rows": count, "path": path}] if count else []
         (rows.withColumn("_bucket", self._bucket(key)).repartition("_bucket")
@@ -377,17 +394,22 @@ class RetailTables:
         try:
             with ThreadPoolExecutor() as pool:  # the jobs of one level share the cluster
                 for level in _levels():
+                    level = [table for table in level if table in self.names]
                     for table, outcome in zip(level, list(pool.map(step, level))):
                         rows.append(self._entry(table, outcome, delivery, run_date, before.get(table)))
                         self.state[table] = rows[-1]
-            (self.spark.createDataFrame(rows, T.StructType.fromDDL(LEDGER)).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/ledger"))
+            self._commit(rows)
         except BaseException:
             self.state = before
             raise
-        self.run_no += 1
         return self.run_no
 
+    def _commit(self, rows: list[dict]) -> None:
+        """End a run: add its rows to the ledger in one file."""
+        (self.spark.createDataFrame(rows, T.StructType.fromDDL(LEDGER)).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/ledger"))
+        self.run_no += 1
+
     def load(self, delivery: str, feeds: dict[str, DataFrame], run_date: dt.date | None = None,
              files: DataFrame | None = None) -> int | None:
         """Load one delivery; returns its run number, or None if it was loaded before.
@@ -407,21 +429,133 @@ class RetailTables:
         Rows that break a fail rule are set aside, of an order only the lines that do. The tables are
         then the same as if these rows had never been delivered.
         """
+        failed = self._failed_runs()
+        if not failed:
+            return None
+        return self._run(f"recovery {self.run_no + 1}", None, {}, failed=failed)
+
+    def _failed_runs(self) -> dict[str, set[int]]:
+        """The runs whose rows each table still lacks because they broke a fail rule."""
         ledger = self.ledger()
         done = ledger.where("delivery LIKE 'recovery %'").agg(F.max("run_no")).first()[0]
         failed: dict[str, set[int]] = {}
         for row in ledger.where((F.col("status") == FAILED) & (F.col("run_no") > F.lit(
                 -1 if done is None else done))).select("table_name", "run_no").collect():
             failed.setdefault(row["table_name"], set()).add(row["run_no"])
-        if not failed:
+        return failed
+
+    # --- compaction, and streams that go on through it
+
+    def follow(self, table: str, reader: str, process: Callable[[DataFrame, int], None]) -> None:
+        """Pass on the rows that a table gained since ``reader`` last followed it, then return.
+
+        The first call passes on all rows there are. ``process(rows, batch_id)`` must replace what it wrote
+        for the same ``batch_id``: if it was stopped, it gets these rows again. Only for tables that grow by
+        appending, which keyed ones don't.
+        """
+        self._check_appended(table)
+        places = f"{self.root}/readers"
+
+        def passed(run: int) -> None:
+            self.spark.createDataFrame([(reader, run)], READERS).coalesce(1).write.mode("append").parquet(places)
+
+        def batch(ledger: DataFrame, batch_id: int) -> None:
+            runs = sorted(ledger.where(F.col("table_name") == table).select("run_no", "parts").collect())
+            if batch_id == 0:
+                parts = runs[-1]["parts"] if runs else []
+            else:  # a compaction writes no part of its own run, so none of its rows count as new
+                parts = [part for row in runs for part in row["parts"] if part["run"] == row["run_no"]]
+            if parts:
+                process(self.read(table, parts), batch_id)
+            if runs:
+                passed(runs[-1]["run_no"])
+
+        passed(-1)  # from now on, no file is removed that the first batch may need
+        (self.spark.readStream.schema(LEDGER).parquet(f"{self.root}/ledger").writeStream.foreachBatch(batch)
+         .option("checkpointLocation", f"{self.root}/checkpoints/{reader}").trigger(availableNow=True)
+         .start().awaitTermination())
+
+    def _check_appended(self, table: str) -> None:
+        if any(part["bucket"] is not None for part in self.parts(table)):
+            raise ValueError(f"{table} is kept by key, not appended to")
+
+    def file_sizes(self, parts: list) -> dict[str, list[int]]:
+        """The sizes of the data files in each part, in bytes; no file is read."""
+        if not parts:
+            return {}
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .load([part["path"] for part in parts]).select("path", "length"))
+        sizes = {row["folder"]: row["sizes"] for row in files.groupBy(
+            F.regexp_extract("path", "([^/]+)/[^/]+$", 1).alias("folder"))
+            .agg(F.collect_list("length").alias("sizes")).collect()}
+        return {part["path"]: sizes[part["path"].rsplit("/", 1)[1]] for part in parts}
+
+    def compact(self, names: Iterable[str], target_bytes: int = 128 << 20) -> int | None:
+        """Merge small files of appended tables into files of about ``target_bytes``; returns the run number.
+
+        Afterwards at most one of a table's files is smaller than half of that. Rows that a failed table
+        still has to recover stay in their own files. Returns None if there is nothing to merge. The files
+        replaced stay readable until ``remove_replaced`` is called.
+        """
+        failed, merged, replaced = self._failed_runs(), {}, []
+        for table in names:
+            self._check_appended(table)
+            held = set().union(*[runs for name, runs in failed.items() if table in TABLES[name].reads])
+            parts = self.parts(table)
+            sizes = self.file_sizes(parts)
+            small = [part for part in parts
+                     if part["run"] not in held and min(sizes[part["path"]]) < target_bytes / 2]
+            lengths = [length for part in small for length in sizes[part["path"]]]
+            if len(lengths) > 1:
+                merged[table] = [part for part in parts if part not in small] + self._merged_files(
+                    table, small, lengths, target_bytes)
+                replaced += small
+        if not merged:
             return None
-        return self._run(f"recovery {self.run_no + 1}", None, {}, failed=failed)
+        rows = [self._entry(table, {"status": UNCHANGED, "broken_rules": None, "rules": []}
+                            | ({"status": COMPACTED, "parts": merged[table]} if table in merged else {}),
+                            f"compaction {self.run_no + 1}", None, last) for table, last in self.state.items()]
+        self._commit(rows)
+        self.state = {row["table_name"]: row for row in rows}
+        self.replaced += replaced
+        return self.run_no
+
+    def _merged_files(self, table: str, parts: list, lengths: list[int], target_bytes: int) -> list[dict]:
+        """Write the rows of ``parts`` into few files, as one part that counts as old as the newest of them."""
+        rows, size, files = self.read(table, parts), sum(lengths), len(lengths)
+        while True:
+            files = max(1, min(files, size // target_bytes))
+            written = self._write(table, rows.repartition(files))
+            found = self.file_sizes(written)[written[0]["path"]]
+            if files == 1 or sum(length < target_bytes / 2 for length in found) < 2:
+                return [written[0] | {"run": max(part["run"] for part in parts)}]
+            delete_folder(written[0]["path"])  # merged rows took less room than their small files
+            size, files = sum(found), files - 1
+
+    def remove_replaced(self) -> int:
+        """Remove files that a compaction replaced and no stream still has to read; returns their parts' number.
+
+        Only files that this object wrote are removed; older ones are left for the storage's own
+        retention. Call it when no snapshot from before the compaction is in use.
+        """
+        try:
+            places = self.spark.read.schema(READERS).parquet(f"{self.root}/readers")
+            passed = places.groupBy("reader").agg(F.max("run_no").alias("run")).agg(F.min("run")).first()[0]
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            passed = self.run_no  # nobody follows these tables
+        gone = [part for part in self.replaced if part["path"] in self.written and part["run"] <= passed]
+        for part in gone:
+            delete_folder(part["path"])
+        self.replaced = [part for part in self.replaced if part not in gone]
+        return len(gone)
 
     def register(self) -> str:
         """Make every published table readable by name in the session's catalog; returns the database."""
         run_sql, quoted = self.spark.sql, lambda text: text.replace("'", "\\'")
         run_sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{quoted(self.root)}/catalog'")
-        for name in PUBLISHED:
+        for name in [name for name in PUBLISHED if name in self.names]:
             info = TABLES[name]
             table, folder = f"{self.database}.{name}", f"{self.root}/tables/{name}"
             paths = ",".join(part["path"][len(folder) + 1:] for part in self.parts(name))

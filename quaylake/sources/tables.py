@@ -64,6 +64,13 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(published_version(spark, path))
 
 
+def delete_folder(path: str) -> None:
+    """Remove a folder that the caller itself wrote in the same run."""
+    filesystem, folder = (pafs.FileSystem.from_uri(path) if "://" in path
+                          else (pafs.LocalFileSystem(), path))
+    filesystem.delete_dir(folder)
+
+
 def publish_checked(df: DataFrame, path: str, check: Callable[[], None]) -> DataFrame:
     """Write ``df`` as a new version of the table at ``path``; publish it if ``check()`` allows.
 
@@ -79,9 +86,7 @@ def publish_checked(df: DataFrame, path: str, check: Callable[[], None]) -> Data
     try:
         check()
     except Exception:
-        filesystem, folder = (pafs.FileSystem.from_uri(version) if "://" in version
-                              else (pafs.LocalFileSystem(), version))
-        filesystem.delete_dir(folder)
+        delete_folder(version)
         raise
     (spark.createDataFrame([(time.time_ns(), version)], PUBLICATION).coalesce(1)
      .write.mode("append").parquet(path))

@@ -4,9 +4,9 @@
   drops anything, so every late row still lands in its hour; the state holds one row
   per hour, and each trigger replaces the stored result with the complete table.
 * ``first_arrivals``: each order passes once, at its first-arriving delivery.  Within
-  a micro-batch the earliest delivery file wins (delivery order is the file name);
-  order ids already passed by earlier batches are removed with an anti-join against
-  the output, excluding the batch's own partition so a replayed batch is idempotent.
+  a micro-batch the earliest delivery file wins (delivery order is the file name).
+  The ids seen so far are in Spark's state store, so a batch reads its own rows only,
+  and a replayed batch gives the same rows and replaces its own partition.
 * ``late_rows``: rows more than two days behind the greatest event time of all
   earlier delivery files.  The greatest event time seen so far is kept per batch in a
   small state table; within a batch, files are ordered by name and a running maximum
@@ -19,7 +19,7 @@ jobs below therefore read all files that are there in one batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaylake.functions.columns import iso_timestamp, order_units, order_value
@@ -81,25 +81,32 @@ def hourly_sales(orders: DataFrame, target: str, checkpoint: str) -> None:
     _run(hourly.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
+def _earlier_is_greater(text: str) -> Column:
+    """A value that is greatest for the smallest text; a missing text counts as the smallest."""
+    digits = F.translate(F.hex(F.encode(text, "UTF-8")), "0123456789ABCDEF", "FEDCBA9876543210")
+    return F.coalesce(F.concat(digits, F.lit("G")), F.lit("H"))  # a text comes before its continuations
+
+
+#: Keeps state on local disk, with its changes in the checkpoint, so it may outgrow the memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def first_arrivals(orders: DataFrame, target: str, checkpoint: str) -> None:
     """Pass each order_id once, from its first-arriving delivery file."""
-    spark = orders.sparkSession
-    cols = ["order_id", "customer_id", "order_status", "payment_method", "source_file"]
+    orders.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # The time is that of the micro-batch. An id seen in two of them has two times.
+    rows = orders.where(F.col("order_id").isNotNull()).withColumn("_seen", F.current_timestamp())
+    first = (rows.groupBy("order_id").agg(
+        F.max(F.struct(_earlier_is_greater("source_file").alias("_file"), "order_status", "payment_method",
+                       "order_timestamp", "customer_id", "source_file")).alias("kept"),
+        F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
+        .where(F.col("_first") == F.col("_last"))
+        .select("order_id", "kept.customer_id", "kept.order_status", "kept.payment_method", "kept.source_file"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        w = Window.partitionBy("order_id").orderBy(
-            F.col("source_file").asc(), F.col("order_status").desc_nulls_last(),
-            F.col("payment_method").desc_nulls_last(), F.col("order_timestamp").desc_nulls_last(),
-            F.col("customer_id").desc_nulls_last())
-        first = (batch.where(F.col("order_id").isNotNull())
-                 .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*cols))
-        if batch_id > 0:
-            seen = (read_result(spark, target, FIRST_ARRIVAL_SCHEMA, keep_batch=True)
-                    .where(F.col(BATCH) < batch_id).select("order_id"))
-            first = first.join(seen, "order_id", "left_anti")
-        _write_partition(first.withColumn(BATCH, F.lit(batch_id)), target)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _write_partition(batch.withColumn(BATCH, F.lit(batch_id)), target)
 
-    _run(orders.writeStream.foreachBatch(process), checkpoint)
+    _run(first.writeStream.outputMode("update").foreachBatch(store), checkpoint)
 
 
 LATENESS = "2 days"
