@@ -16,7 +16,7 @@ Word counts cover all texts. The most frequent words, of which there can't be mo
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,9 +127,37 @@ class _Table:
         return found
 
 
+#: Words of more bytes are spelled one by one, and their pieces are looked up for so many places at once.
+LONG_WORD, PLACES = 128, 1 << 16
+
+
+def _long_spelling(substring: Callable, begin: int, length: int, first: _Table, inner: _Table,
+                   pieces: Pieces) -> float:
+    """Log probability of one long word, summed over all its segmentations into pieces."""
+    width = pieces.longest
+    # What leads to a place is kept ``width`` further on, so that pieces never reach before the start.
+    reached = np.full(width + length + 1, -np.inf)
+    reached[width] = pieces.start
+    opening = np.arange(1, min(width, length) + 1)
+    opening = first.find(substring(np.full(len(opening), begin), begin + opening))
+    for low in range(1, length + 1, PLACES):
+        ends = np.arange(low, min(low + PLACES, length + 1))
+        arcs = np.full((len(ends), width), -np.inf)
+        for size in range(1, width + 1):
+            fits = ends >= size
+            arcs[fits, width - size] = inner.find(substring(begin + ends[fits] - size, begin + ends[fits]))
+        arcs += np.log(1 - pieces.stop)
+        for end, arc in zip(ends.tolist(), arcs):
+            here = np.logaddexp.reduce(reached[end:end + width] + arc)
+            reached[width + end] = np.logaddexp(here, opening[end - 1]) if end <= width else here
+    return reached[-1] + np.log(pieces.stop)
+
+
 def spelling(words: Words, first: _Table, inner: _Table, pieces: Pieces) -> np.ndarray:
     """Log probability of each word, summed over all its segmentations into pieces."""
     lengths = np.diff(words.offsets)
+    long = np.flatnonzero(lengths > LONG_WORD)
+    lengths[long] = 0
     order = np.argsort(-lengths, kind="stable")
     begins, lengths = words.offsets[:-1][order], lengths[order]
     substring = words.substring_hashes()
@@ -152,6 +180,9 @@ def spelling(words: Words, first: _Table, inner: _Table, pieces: Pieces) -> np.n
         total[:active][done] = here[done] + np.log(pieces.stop)
     result = np.empty(len(order))
     result[order] = total
+    for number in long:
+        begin, end = words.offsets[number:number + 2].tolist()
+        result[number] = _long_spelling(substring, begin, end - begin, first, inner, pieces)
     return result
 
 

@@ -54,16 +54,16 @@ def estimates(queries: np.ndarray, codes: np.ndarray, lengths: np.ndarray, own:
     return found, DEVIATIONS * np.outer(size, spread).astype(np.float32)
 
 
-def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
+def nearest_in_block(query_rows: np.ndarray, queries: np.ndarray, rows: np.ndarray, ids: np.ndarray,
                      vectors: np.ndarray, codes: tuple, rotation: np.ndarray,
-                     k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query id, vector ids, exact inner products) of each query's ``k`` nearest in the block."""
+                     k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, the places of its ``k`` nearest vectors in the block and their inner products."""
     for begin in range(0, len(queries), 256):
         part = queries[begin:begin + 256]
         found, error = estimates(part, *codes, rotation)
         for row, query in enumerate(part):
             low, high = found[row] - error[row], found[row] + error[row]
-            other = ids != query_ids[begin + row]
+            other = rows != query_rows[begin + row]
             low, high = low[other], high[other]
             if len(low) > k:
                 maybe = high >= np.partition(low, len(low) - k)[len(low) - k]
@@ -72,7 +72,7 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
             chosen = np.flatnonzero(other)[maybe]
             exact = (vectors[chosen] * query).sum(1)
             order = np.lexsort((ids[chosen], -exact))[:k]
-            yield query_ids[begin + row], ids[chosen[order]], exact[order]
+            yield chosen[order], exact[order]
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     """The ``k`` vectors of (vec_id, embedding) with the largest inner product for each query.
 
     Returns query_id, rank (from 1), vec_id and score, the exact inner product in double precision.
-    Ties go to the smaller vec_id. A vector isn't its own neighbour, and neither are other rows with its
-    vec_id. Vectors that are null, zero, or hold null or non-finite components take no part. All
+    Ties go to the smaller vec_id. A row isn't its own neighbour, but others with the same vec_id can be; each
+    of them that is a query has results of its own. Vectors that are null, zero, or hold null or non-finite components take no part. All
     vectors must have the same length. Other columns are ignored.
     """
-    rows = stored(usable(vectors), "vectors")
+    rows = stored(usable(vectors).withColumn("row", F.monotonically_increasing_id()), "vectors")
     sizes = rows.agg(F.count(F.lit(1)), F.count_if(is_query), F.min(F.size("embedding")),
                      F.max(F.size("embedding"))).first()
     if sizes[2] != sizes[3]:
@@ -101,18 +101,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     dimensions = sizes[2] or 1
 
     def dealt(count: int, salt: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(count)).cast("int")
+        return F.pmod(F.xxhash64("row", F.lit(salt)), F.lit(count)).cast("int")
     # Each block of vectors meets each block of queries in a task of its own.
     pairs = F.sequence(F.lit(0), F.lit(query_blocks - 1))
-    sides = (rows.select("vec_id", "embedding", F.lit(False).alias("query"),
+    sides = (rows.select("row", "vec_id", "embedding", F.lit(False).alias("query"),
                          dealt(blocks, "v").alias("block"), F.explode(pairs).alias("query_block"))
              .unionByName(rows.where(is_query).select(
-                 "vec_id", "embedding", F.lit(True).alias("query"),
+                 "row", "vec_id", "embedding", F.lit(True).alias("query"),
                  F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                  dealt(query_blocks, "q").alias("query_block"))))
 
     def search(table: pa.Table) -> pa.Table:
-        ids = table.column("vec_id").to_numpy()
+        numbers, ids = table.column("row").to_numpy(), table.column("vec_id").to_numpy()
         data = (table.column("embedding").combine_chunks().flatten().to_numpy()
                 .reshape(-1, dimensions))
         query = table.column("query").to_numpy()
@@ -120,17 +120,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         found = []
         if query.any() and not query.all():
             held = data[~query]
-            found = list(nearest_in_block(ids[query], data[query], ids[~query], held,
+            found = list(nearest_in_block(numbers[query], data[query], numbers[~query], ids[~query], held,
                                           encode(held, rotation), rotation, k))
-        count = [len(near) for _, near, _ in found]
+        count = [len(near) for near, _ in found]
+        asked = np.repeat(np.flatnonzero(query)[:len(count)], count)
+        near = np.concatenate([np.zeros(0, np.int64), *[near for near, _ in found]])
         return pa.table({
-            "query_id": np.repeat(np.array([q for q, _, _ in found], dtype=np.int64), count),
-            "vec_id": np.concatenate([np.zeros(0, np.int64), *[near for _, near, _ in found]]),
-            "score": np.concatenate([np.zeros(0), *[score for _, _, score in found]])})
+            "query_row": numbers[asked], "query_id": ids[asked], "row": numbers[~query][near],
+            "vec_id": ids[~query][near], "score": np.concatenate([np.zeros(0), *[score for _, score in found]])})
 
     near = sides.groupBy("block", "query_block").applyInArrow(
-        search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        search, "query_row long, query_id long, row long, vec_id long, score double")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

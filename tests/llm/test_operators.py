@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -112,6 +113,40 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_ids_and_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    vectors = np.random.default_rng(5).standard_normal((300, 16))
+    vectors[1] = vectors[0]
+    ids = [0, 0, *range(2, 300)]  # the first vector comes twice, under one id
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in zip(ids, vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 3 == 0, k=20).collect()
+    assert len(found) == 20 * 101
+    score = (vectors * vectors[0]).sum(1)
+    best = [ids[n] for n in np.lexsort((ids, -score)) if n != 0][:20]
+    near = sorted((r.rank, r.vec_id) for r in found if r.query_id == 0)
+    assert near[::2] == near[1::2] and 0 in best
+    assert len({n for _, n in near} & set(best)) >= 19
+
+
+def test_long_words_are_spelled_like_short_ones(monkeypatch):
+    pieces = likelihood.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    tables = likelihood._Table(pieces.first), likelihood._Table(pieces.inner)
+    letters = np.frombuffer(b"etaoinshr", np.uint8)
+    data = letters[np.random.default_rng(1).integers(0, 9, 1_000_300)]
+    few = likelihood.Words(data[:300], np.array([0, 3, 200, 300]), np.array([0]))
+    found = []
+    for long, places in ((1000, 7), (128, 7), (0, 64)):
+        monkeypatch.setattr(likelihood, "LONG_WORD", long)
+        monkeypatch.setattr(likelihood, "PLACES", places)
+        found.append(likelihood.spelling(few, *tables, pieces))
+    assert found[0] == pytest.approx(found[1], rel=1e-12) and found[0] == pytest.approx(found[2], rel=1e-12)
+    monkeypatch.undo()
+    begun = time.perf_counter()
+    score = likelihood.spelling(likelihood.Words(data, np.array([0, len(data)]), np.array([0])), *tables, pieces)
+    assert np.isfinite(score).all() and time.perf_counter() - begun < 60
+
+
 def test_likelihood_counts_and_spellings(documents):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = likelihood.log_likelihood(documents, F.col("doc_id") != 8, vocabulary).collect()
