@@ -172,30 +172,35 @@ class Lakehouse:
 
     # --- silver clean ---------------------------------------------------------------
 
+    def _judge(self, rules: RuleSet, rows: DataFrame, target: str, batch_id: int) -> None:
+        """Store the rule counts of a batch, and raise if it breaks a fail rule.
+
+        The batch is read again to be written. Its Parquet files are much smaller than its rows would be
+        in a cache, where one task would have to take in all that a split of a file unpacks to.
+        """
+        metrics = rules.metrics(rows)
+        counted = metrics.collect()
+        (self.spark.createDataFrame(counted, metrics.schema)
+         .withColumn("batch_id", F.lit(batch_id))
+         .withColumn("run_time", F.current_timestamp())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.metrics_path(target)))
+        rules.raise_on_failures(counted)
+
     def refresh_clean(self, source: str, target: str, rules: RuleSet,
                       typed: Callable[[DataFrame], DataFrame], key: str) -> None:
         """Validate new upstream rows into ``target``; fail before writing on a fail rule."""
         buckets = self.buckets
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            rows = typed(batch).persist()
-            try:
-                metrics = rules.metrics(rows)
-                counted = metrics.collect()
-                (self.spark.createDataFrame(counted, metrics.schema)
-                 .withColumn("batch_id", F.lit(batch_id))
-                 .withColumn("run_time", F.current_timestamp())
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(self.metrics_path(target)))
-                rules.raise_on_failures(counted)
-                out = (rules.keep_valid(rows)
-                       .withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
-                       .withColumn(BATCH, F.lit(batch_id)))
-                (out.write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BUCKET, BATCH).parquet(self.path(target)))
-            finally:
-                rows.unpersist()
+            rows = typed(batch)
+            self._judge(rules, rows, target, batch_id)
+            out = (rules.keep_valid(rows)
+                   .withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)))
+                   .withColumn(BATCH, F.lit(batch_id)))
+            (out.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET, BATCH).parquet(self.path(target)))
 
         stream = self._stream(source, self.spark.read.parquet(self.path(source)).schema)
         self._run(stream.writeStream.foreachBatch(process), target)
@@ -240,20 +245,10 @@ class Lakehouse:
         rules = retail.ORDER_LINE_RULES
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            lines = flatten_order_lines(batch, BATCH).persist()
-            try:
-                metrics = rules.metrics(lines)
-                counted = metrics.collect()
-                (self.spark.createDataFrame(counted, metrics.schema)
-                 .withColumn("batch_id", F.lit(batch_id))
-                 .withColumn("run_time", F.current_timestamp())
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(self.metrics_path(target)))
-                rules.raise_on_failures(counted)
-                (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy(BATCH).parquet(self.path(target)))
-            finally:
-                lines.unpersist()
+            lines = flatten_order_lines(batch, BATCH)
+            self._judge(rules, lines, target, batch_id)
+            (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH).parquet(self.path(target)))
 
         stream = self._stream(source, self.spark.read.parquet(self.path(source)).schema)
         self._run(stream.writeStream.foreachBatch(process), target)

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from quaylake.operators.quality import QualityRuleViolation
 from quaylake.streaming import pipeline
@@ -131,3 +132,10 @@ def test_bronze_table_carries_comment_and_layer(spark, sf001, tmp_path):
     assert "with lineage" in described.get("Comment", "")
     assert spark.table(f"{lake.database}.bronze_addresses").count() == \
         spark.read.parquet(f"{sf001}/address_feed.parquet").count()
+
+
+@pytest.mark.parametrize("job", [pipeline.silver_orders_clean_job, pipeline.silver_orders_job])
+def test_batches_are_not_unpacked_into_a_cache(spark, sf001, monkeypatch, job):
+    cached = []
+    monkeypatch.setattr(DataFrame, "persist", lambda rows, *level: cached.append(rows) or rows)
+    assert job(spark, sf001).count() > 0 and not cached
