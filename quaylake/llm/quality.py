@@ -4,11 +4,15 @@ A labelled good document is preferred to a labelled bad one. The model scores a
 linear function of its style, and is fitted so that the preferred document of a pair gets the higher
 score: logistic loss on the difference of their features. A score is accepted from the quantile on
 that equals the share of bad documents among the labelled ones.
+
+The loss counts every pair of a good and a bad document, but no pair is ever formed. How likely a document
+loses its pairs depends on its own strength and on how the strengths of the other side are spread. So a
+round of fitting reads the labelled documents twice, once for the spread and once for the sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +23,14 @@ from pyspark.sql import functions as F
 from quaylake.llm.words import split_words, text_slices
 from quaylake.sources.tables import read_table
 
-#: Most labelled documents that a model is fitted on; those with the smallest hash of doc_id.
-SAMPLE = 20_000
-#: Preference pairs drawn from the sample.
-PAIRS = 200_000
-#: Pairs whose differences are held at a time.
-BLOCK = 4096
+#: Most rounds of fitting.
+ROUNDS = 20
+#: Weight of the penalty that keeps the fit of separable data finite.
+PENALTY = 1e-3
+#: Strengths are counted in so many steps from -LIMIT to LIMIT while fitting.
+STEPS, LIMIT = 4096, 64.0
+#: Labelled documents that a task sums up at least.
+TASK_ROWS = 20_000
 #: Accepted documents get at least this score.
 ACCEPTED = 0.7
 
@@ -78,27 +84,103 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, seed: int = 7) -> Ranking:
-    """Fit on labelled documents. If one of the labels is missing, every document scores 0.7."""
-    width = features.shape[1]
-    if not len(good) or good.all() or not good.any():
+def _gather(features: DataFrame, summary: Callable[[np.ndarray, np.ndarray], np.ndarray],
+            merge: Callable = np.add) -> np.ndarray:
+    """``summary`` of (style, good) over all rows of ``features``, merged from those of their batches."""
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = None
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("style").flatten().to_numpy().reshape(batch.num_rows, -1)
+                found = summary(rows, batch.column("quality").to_numpy() == 1)
+                merged = found if merged is None else merge(merged, found)
+        if merged is not None:
+            yield pa.record_batch([pa.array([merged])], names=["summary"])
+    parts = features.mapInArrow(summarise, "summary array<double>").toArrow().column("summary")
+    return merge.reduce([np.asarray(part.values) for part in parts])
+
+
+def _losses(spread: np.ndarray, sign: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each step of strength, the mean chance to lose a pair against ``spread``, and its slope.
+
+    ``sign`` is 1 if the greater strength should win, for good documents, and -1 for bad ones.
+    """
+    p = 1 / (1 + np.exp(np.clip(sign * np.arange(1 - STEPS, STEPS) * (2 * LIMIT / STEPS), -60, 60)))
+    share = spread / spread.sum()
+    return tuple(np.convolve(share, kernel)[STEPS - 1:2 * STEPS - 1] for kernel in (p, p * (1 - p)))
+
+
+def _ordered_strength(features: DataFrame, ranking: Ranking, place: int) -> float:
+    """The strength of the labelled document that has ``place`` weaker ones."""
+    def ends(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+        strength = ranking.strength(rows)
+        return np.array([-strength.min(), strength.max()])
+    low, high = _gather(features, ends, np.maximum) * (-1, 1)
+    while np.nextafter(low, high) < high:
+        edges = np.linspace(low, high, STEPS + 1)
+
+        def spread(rows: np.ndarray, good: np.ndarray, edges: np.ndarray = edges) -> np.ndarray:
+            strength = ranking.strength(rows)
+            return np.append((strength < edges[0]).sum(), np.histogram(strength, edges)[0]).astype(float)
+        step = int(np.searchsorted(np.cumsum(_gather(features, spread)), place, side="right")) - 1
+        low, high = edges[step], edges[step + 1]
+        if high - low < 1e-9 * max(1, abs(low)):
+            break
+    return float(low)
+
+
+def fit_ranking(features: DataFrame) -> Ranking:
+    """Fit on all labelled documents, given as (quality: 1 for good, style).
+
+    If one of the labels is missing, every document scores 0.7.
+    """
+    width = 2 * _CLASSES + 7
+    features = features.persist()
+    sizes = {row["good"]: row["count"] for row in
+             features.groupBy((F.col("quality") == 1).alias("good")).count().collect()}
+    if len(sizes) < 2:
+        features.unpersist()
         return Ranking(np.zeros(width), np.ones(width), np.zeros(width), 1.0, 0.0)
-    centre, scale = features.mean(0), features.std(0) + 1e-6
-    x = np.clip((features - centre) / scale, -10, 10)
-    rng = np.random.default_rng(seed)
-    better, worse = (rng.choice(np.flatnonzero(side), PAIRS) for side in (good, ~good))
+    count = sum(sizes.values())
+    rows = features.coalesce(-(-count // TASK_ROWS))
+    centre = _gather(rows, lambda style, good: style.sum(0)) / count
+    scale = np.sqrt(_gather(rows, lambda style, good: ((style - centre) ** 2).sum(0)) / count) + 1e-6
     weights = np.zeros(width)
-    for _ in range(12):  # Newton's method; the penalty keeps separable data finite
-        gradient, curvature = -1e-3 * weights, 1e-3 * np.eye(width)
-        for begin in range(0, PAIRS, BLOCK):
-            difference = x[better[begin:begin + BLOCK]] - x[worse[begin:begin + BLOCK]]
-            p = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-            gradient += difference.T @ p / PAIRS
-            curvature += (difference * (p * (1 - p))[:, None]).T @ difference / PAIRS
-        weights += np.linalg.solve(curvature, gradient)
+
+    def placed(style: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = np.clip((style - centre) / scale, -10, 10)
+        return x, np.clip((x @ weights + LIMIT) * (STEPS / (2 * LIMIT)), 0, STEPS - 1)
+
+    for _ in range(ROUNDS):
+        def spread(style: np.ndarray, good: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            step = np.rint(placed(style, weights)[1]).astype(int)
+            return np.bincount(step + STEPS * good, minlength=2 * STEPS).astype(float)
+        bad_spread, good_spread = _gather(rows, spread).reshape(2, STEPS)
+        losses = _losses(good_spread, -1), _losses(bad_spread, 1)
+
+        def sums(style: np.ndarray, good: np.ndarray, weights: np.ndarray = weights,
+                 losses: tuple = losses) -> np.ndarray:
+            x, step = placed(style, weights)
+            found = []
+            for side, (loss, slope) in enumerate(losses):
+                own, at = x[good == side], step[good == side]
+                loss, slope = (np.interp(at, np.arange(STEPS), table) / sizes[bool(side)] for table in (loss, slope))
+                found += [loss @ own, slope @ own, [slope.sum()], ((own * slope[:, None]).T @ own).ravel()]
+            return np.concatenate(found)
+        bad, good = _gather(rows, sums).reshape(2, -1)
+        gradient = good[:width] - bad[:width] - PENALTY * weights
+        # The curvature takes the two documents of a pair as independent, which only changes the size of a step.
+        mixed = np.outer(good[width:2 * width], bad[width:2 * width]) / max(good[2 * width], 1e-300)
+        curvature = (good + bad)[2 * width + 1:].reshape(width, width) - mixed - mixed.T
+        step = np.linalg.solve(curvature + PENALTY * np.eye(width), gradient)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
     ranking = Ranking(centre, scale, weights, 1.0, 0.0)
-    strength = ranking.strength(features)
-    ranking.threshold = float(np.quantile(strength, 1 - good.mean()))
+    # Between the strongest document to refuse and the weakest to accept, as quantiles are interpolated.
+    refused, accepted = (_ordered_strength(rows, ranking, sizes[False] - back) for back in (1, 0))
+    ranking.threshold = accepted - (accepted - refused) * sizes[False] / count
+    features.unpersist()
     return ranking
 
 
@@ -110,21 +192,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str],
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def learn_quality(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Ranking:
-    """Learn from ``labels`` (doc_id, quality: 1 for good) of ``documents`` (doc_id, text)."""
+def learn_quality(documents: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from all ``labels`` (doc_id, quality: 1 for good) of ``documents`` (doc_id, text)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 rows = style(part.column("text"))
                 yield pa.record_batch([part.column("quality"), pa.array(list(rows))],
                                       names=["quality", "style"])
-    found = (labelled_sample(documents, labels.withColumn("quality", F.col("quality").cast("int")),
-                             ["quality"], limit)
-             .mapInArrow(describe, "quality int, style array<double>").toArrow())
-    features = found.column("style").combine_chunks().flatten().to_numpy()
-    return fit_ranking(features.reshape(found.num_rows, -1) if found.num_rows
-                       else np.zeros((0, 2 * _CLASSES + 7)),
-                       found.column("quality").to_numpy() == 1)
+    known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().dropDuplicates(["doc_id"])
+    return fit_ranking(documents.select("doc_id", "text").join(known, "doc_id")
+                       .mapInArrow(describe, "quality int, style array<double>"))
 
 
 def score_quality(documents: DataFrame, ranking: Ranking,

@@ -6,6 +6,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -318,6 +319,24 @@ def test_quality_is_learned(spark, documents):
     assert quality.score_quality(rows, unlabelled).where("score < 0.69").count() == 0
 
 
+def test_quality_is_fitted_to_every_pair(spark):
+    # Made-up styles of more documents than a task sums up, with labels that overlap.
+    rng = np.random.default_rng(3)
+    width, good = 2 * quality._CLASSES + 7, rng.random(21_000) < 0.6
+    styles = np.zeros((len(good), width))
+    styles[:, :3] = rng.normal(size=(len(good), 3)) + good[:, None] * [1.0, 0.5, 0.0]
+    ranking = quality.fit_ranking(spark.createDataFrame(
+        pa.table({"quality": good.astype(int), "style": list(styles)})))
+    x = np.clip((styles - styles.mean(0)) / (styles.std(0) + 1e-6), -10, 10)
+    strength, gradient = x @ ranking.weights, -quality.PENALTY * ranking.weights
+    pairs = good.sum() * (~good).sum()
+    for own, at in zip(np.array_split(x[good], 60), np.array_split(strength[good], 60)):
+        lost = 1 / (1 + np.exp(at[:, None] - strength[~good]))
+        gradient += (lost.sum(1) @ own - lost.sum(0) @ x[~good]) / pairs
+    assert np.abs(gradient).max() < 1e-3 and ranking.weights[0] > ranking.weights[1] > 0.1
+    assert abs(ranking.threshold - np.quantile(strength, 1 - good.mean())) < 1e-6
+
+
 def test_toxicity_is_learned(spark, documents):
     rows = _labelled(spark)
     chain = toxicity.learn_toxicity(rows, toxicity.label_categories(rows.where("doc_id < 400")),
