@@ -163,3 +163,20 @@ def test_new_columns_join_bronze_and_names_reach_every_table(spark, tables):
         assert spark.table(f"{database}.{table}").count() == tables.read(table).count()
         properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {database}.{table}").collect()}
         assert properties["quality"] == deliveries.TABLES[table].layer
+
+
+def test_a_small_delivery_builds_only_its_own_keys_anew(spark, monkeypatch):
+    built, history = [], retail.address_history
+
+    def build(rows):
+        built.append({row[0] for row in rows.select("customer_id").collect()})
+        return history(rows)
+    monkeypatch.setattr(retail, "address_history", build)
+    tables = RetailTables(spark, new_run_dir(spark, "t_small"), buckets=1, only=["silver_addresses"])
+    for number, customers in enumerate([(1, 2, 3), (2,)]):  # made-up addresses
+        tables.load(str(number), {"addresses": spark.createDataFrame(
+            [(customer, "1 Elm St", "Town", None, "01234", f"2024-01-0{number + 1}", "a") for customer in customers],
+            ADDRESS)})
+    assert built == [{1, 2, 3}, {2}]
+    found = tables.read("silver_addresses").orderBy("customer_id", "__START_AT").collect()
+    assert [(row.customer_id, row["__END_AT"] is None) for row in found] == [(1, True), (2, False), (2, True), (3, True)]
