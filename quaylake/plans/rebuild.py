@@ -30,7 +30,8 @@ def replace_files(feed: DataFrame, lines: DataFrame) -> DataFrame:
             .where("corrupt_record is null").withColumn("source_file", landed))
     columns = [name for name, _ in inbox.ORDER_JSON_FIELDS] + ["source_file"]
     sent_again = lines.select(landed.alias("source_file")).distinct()
-    return (feed.join(sent_again, "source_file", "left_anti").select(*columns)
+    # The names of the files are few, so that the feed needn't be shuffled to leave out their rows.
+    return (feed.join(F.broadcast(sent_again), "source_file", "left_anti").select(*columns)
             .unionByName(rows.select(*columns)))
 
 

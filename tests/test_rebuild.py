@@ -45,3 +45,14 @@ def test_a_file_sent_again_replaces_its_rows(spark, tmp_path):
     with pytest.raises(QualityRuleViolation):
         rebuild.rebuild_order_lines(feed, keyless, target)
     assert stored() == expected
+
+
+def test_the_feed_is_not_shuffled_to_leave_out_files(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = rebuild.replace_files(spark.createDataFrame([], FEED), spark.createDataFrame(
+            [_line("orders_1.json", 1, "{}")], "file_key string, line_no int, line string"))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
