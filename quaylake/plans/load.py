@@ -25,9 +25,13 @@ def _landed_key(path: Column) -> Column:
 
 
 def landed_files(spark: SparkSession, store_root: str) -> DataFrame:
-    """The landed files of the three feeds: object_key, last_modified and feed. Empty files are left out."""
+    """The landed files of the three feeds: object_key, last_modified and feed. Empty files are left out.
+
+    Files may be compressed, with ``.gz`` after their names.
+    """
     landing = f"{store_root.rstrip('/')}/{manifest.LANDING_PREFIX.rstrip('/')}"
-    feed = manifest.feed_of(F.concat(F.lit(manifest.INBOX_PREFIX), F.col("object_key")))
+    name = F.regexp_replace("object_key", r"\.gz$", "")
+    feed = manifest.feed_of(F.concat(F.lit(manifest.INBOX_PREFIX), name))
     return (manifest.list_store(spark, landing).withColumn("feed", feed).where("feed IS NOT NULL")
             .select(F.concat(F.lit(manifest.LANDING_PREFIX), F.col("object_key")).alias("object_key"),
                     "last_modified", "feed"))

@@ -1,5 +1,6 @@
 """Files of several deliveries reach bronze with every field under its own name."""
 
+import gzip
 import json
 
 from quaylake.plans.deliveries import RetailTables
@@ -43,3 +44,14 @@ def test_new_fields_and_reordered_headers_arrive_intact(spark, tmp_path):
     assert (addresses[1].address_line_1, addresses[1].city) == ("1 High St, Flat 2", "Town")
     assert (addresses[2].created_date, addresses[2].city) == ("2024-02-02", "Village")
     assert addresses[2].floor == "3" and addresses[1].floor is None and addresses[3].city is None
+
+
+def test_compressed_files_are_loaded(spark, tmp_path):
+    # Made-up customers, in a file of two gzip members.
+    folder = tmp_path / "landing" / "operational_data" / "customers"
+    folder.mkdir(parents=True)
+    (folder / "customers_1.json.gz").write_bytes(b"".join(
+        gzip.compress(json.dumps({"customer_id": number}).encode() + b"\n") for number in (1, 2)))
+    tables = RetailTables(spark, new_run_dir(spark, "t_compressed"), buckets=2)
+    assert load_landed(tables, str(tmp_path)) == [0]
+    assert {row.customer_id for row in tables.read("bronze_customers").collect()} == {1, 2}
