@@ -44,27 +44,35 @@ for _number, _bytes in enumerate([range(0x41, 0x5B), range(0x61, 0x7B), range(0x
 _CLASSES = int(_CLASS.max()) + 1
 
 
-def style(texts: pa.Array) -> np.ndarray:
-    """A row of features for each text; null and empty texts have zeros."""
+def measure(texts: pa.Array) -> np.ndarray:
+    """For each text a row of its bytes by class, then seven figures of its words and lines.
+
+    That is all that ``style`` is made of, in half the room. Null and empty texts have zeros.
+    """
     words = split_words(texts)
     hashes, lengths = words.hashes(), np.diff(words.offsets)
     plain = texts.cast(pa.large_binary()).to_pylist()
-    rows = np.zeros((len(plain), 2 * _CLASSES + 7))
+    rows = np.zeros((len(plain), _CLASSES + 7))
     for row, (text, begin, end) in enumerate(zip(plain, words.first[:-1], words.first[1:])):
         if not text:
             continue
-        shares = np.bincount(_CLASS[np.frombuffer(text, np.uint8)], minlength=_CLASSES) / len(text)
-        rows[row, :_CLASSES] = shares
-        rows[row, _CLASSES:2 * _CLASSES] = np.log1p(200 * shares)
+        rows[row, :_CLASSES] = np.bincount(_CLASS[np.frombuffer(text, np.uint8)], minlength=_CLASSES)
         count, distinct = end - begin, len(np.unique(hashes[begin:end]))
         lines = text.split(b"\n")
-        rows[row, 2 * _CLASSES:] = (
+        rows[row, _CLASSES:] = (
             np.log1p(len(text)), np.log1p(count), lengths[begin:end].mean() if count else 0,
             distinct / max(count, 1), distinct / np.sqrt(max(count, 1)),
             len(set(lines)) / len(lines), np.log1p(len(text) / len(lines)))
     return rows
 
 
+def style(measures: np.ndarray) -> np.ndarray:
+    """A row of features for each row of ``measure``."""
+    counts = measures[:, :_CLASSES]
+    shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    return np.hstack([shares, np.log1p(200 * shares), measures[:, _CLASSES:]])
+
+
 @dataclass
 class Ranking:
     """``score = sigmoid(slope * (features @ weights - threshold) + logit(ACCEPTED))``."""
@@ -193,15 +201,26 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, columns: list[str],
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> Ranking:
-    """Learn from all ``labels`` (doc_id, quality: 1 for good) of ``documents`` (doc_id, text)."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Learn from all ``labels`` (doc_id, quality: 1 for good) of ``documents`` (doc_id, text).
+
+    Documents are measured before they meet their labels, so no text is shuffled.
+    """
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                rows = style(part.column("text"))
-                yield pa.record_batch([part.column("quality"), pa.array(list(rows))],
+                yield pa.record_batch([part.column("doc_id"), pa.array(list(measure(part.column("text"))))],
+                                      names=["doc_id", "measures"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch.column("measures").flatten().to_numpy().reshape(batch.num_rows, -1)
+                yield pa.record_batch([batch.column("quality"), pa.array(list(style(rows)))],
                                       names=["quality", "style"])
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna().dropDuplicates(["doc_id"])
-    return fit_ranking(documents.select("doc_id", "text").join(known, "doc_id")
+    key = documents.schema["doc_id"].dataType.simpleString()
+    measures = documents.select("doc_id", "text").mapInArrow(measured, f"doc_id {key}, measures array<double>")
+    return fit_ranking(measures.join(known, "doc_id").select("quality", "measures")
                        .mapInArrow(describe, "quality int, style array<double>"))
 
 
@@ -217,7 +236,7 @@ def score_quality(documents: DataFrame, ranking: Ranking,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                found = shared.value.score(style(part.column("text")))
+                found = shared.value.score(style(measure(part.column("text"))))
                 yield pa.record_batch([part.column("document"), pa.array(found)],
                                       names=["document", "score"])
     rows = documents.select(F.struct(*keep).alias("document"), "text")

@@ -319,6 +319,17 @@ def test_quality_is_learned(spark, documents):
     assert quality.score_quality(rows, unlabelled).where("score < 0.69").count() == 0
 
 
+def test_texts_are_measured_before_they_meet_their_labels(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_ranking", lambda features: features)
+    rows = _labelled(spark)
+    features = quality.learn_quality(rows, rows.select("doc_id", "quality"))
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.rindex("MapInArrow measured")
+    found = {tuple(row["style"]) for row in features.collect()}
+    texts = pa.array([row.text for row in rows.select("text").collect()])
+    assert found == set(map(tuple, quality.style(quality.measure(texts)).tolist()))
+
+
 def test_quality_is_fitted_to_every_pair(spark):
     # Made-up styles of more documents than a task sums up, with labels that overlap.
     rng = np.random.default_rng(3)
