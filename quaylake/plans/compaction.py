@@ -35,12 +35,12 @@ def _by_delivery(spark: SparkSession, root: str, folder: str) -> dict[str, DataF
 
 def _load(target: RetailTables, landed: dict[str, DataFrame], delivery: str) -> None:
     """Load one delivery; raises if it breaks a fail rule."""
-    run = target.load(delivery, {feed: rows.where(F.col("_delivery") == delivery).drop("_delivery")
-                                 for feed, rows in landed.items()})
-    for row in target.run_history().where((F.col("run_no") == run) & (F.col("status") == FAILED)).collect():
-        counts = {rule["rule"]: rule["failed"] for rule in target.state[row["table_name"]]["rules"]
-                  if rule["action"] == "fail" and rule["failed"]}
-        raise QualityRuleViolation(row["table_name"], counts)
+    target.load(delivery, {feed: rows.where(F.col("_delivery") == delivery).drop("_delivery")
+                           for feed, rows in landed.items()})
+    for table, row in target.state.items():
+        if row["status"] == FAILED:
+            raise QualityRuleViolation(table, {rule["rule"]: rule["failed"] for rule in row["rules"]
+                                               if rule["action"] == "fail" and rule["failed"]})
 
 
 def table_compaction_job(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> DataFrame:

@@ -30,6 +30,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ LEDGER = ("run_no int, delivery string, run_date date, table_name string, status
           "rules array<struct<rule:string,action:string,evaluated:long,failed:long>>, columns string, "
           "parts array<struct<run:int,bucket:int,rows:long,path:string>>")
 
+#: The same columns in Arrow, so that a run ends without starting Python workers for its few rows.
+LEDGER_ROWS = pa.schema([
+    ("run_no", pa.int32()), ("delivery", pa.string()), ("run_date", pa.date32()), ("table_name", pa.string()),
+    ("status", pa.string()), ("as_of", pa.int32()), ("table_rows", pa.int64()), ("broken_rules", pa.string()),
+    ("rules", pa.list_(pa.struct([("rule", pa.string()), ("action", pa.string()), ("evaluated", pa.int64()),
+                                  ("failed", pa.int64())]))),
+    ("columns", pa.string()),
+    ("parts", pa.list_(pa.struct([("run", pa.int32()), ("bucket", pa.int32()), ("rows", pa.int64()),
+                                  ("path", pa.string())])))])
+
 LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 #: Status of the tables that a compaction rewrote, and of all others in its run.
 COMPACTED, UNCHANGED = "compacted", "unchanged"
@@ -417,7 +428,7 @@ class RetailTables:
 
     def _commit(self, rows: list[dict]) -> None:
         """End a run: add its rows to the ledger in one file."""
-        (self.spark.createDataFrame(rows, T.StructType.fromDDL(LEDGER)).coalesce(1)
+        (self.spark.createDataFrame(pa.Table.from_pylist(rows, LEDGER_ROWS)).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/ledger"))
         self.run_no += 1
         self.deliveries |= {row["delivery"] for row in rows}

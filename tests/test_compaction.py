@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from quaylake.operators.quality import QualityRuleViolation
 from quaylake.plans import compaction
 from quaylake.plans.deliveries import RetailTables
 from quaylake.session import new_run_dir
@@ -78,6 +80,18 @@ def test_files_come_near_the_target_size(spark):
     assert tables.read("bronze_addresses").count() == 12_000
 
 
+def test_loading_a_delivery_reads_no_history(spark, monkeypatch):
+    tables = RetailTables(spark, new_run_dir(spark, "t_compact"), only=[ORDERS])
+    monkeypatch.setattr(tables, "ledger", lambda: pytest.fail("the ledger grows with every delivery"))
+    sound, broken = _rows(0, seed=4)[2], [(None, 1, None, None, None, "done", "o1")]
+    landed = {"orders": _feeds(spark, orders=sound)["orders"].withColumn("_delivery", F.lit("0")).unionByName(
+        _feeds(spark, orders=broken)["orders"].withColumn("_delivery", F.lit("1")))}
+    compaction._load(tables, landed, "0")
+    with pytest.raises(QualityRuleViolation) as violation:
+        compaction._load(tables, landed, "1")
+    assert violation.value.table == ORDERS and violation.value.counts == {"valid_order_id": 1}
+
+
 def test_clean_tables_of_the_feeds(spark, sf001):
     found = {row.table_name: row for row in compaction.table_compaction_job(spark, sf001).collect()}
     kept = {"silver_customers_clean": ("customer_feed", "customer_name is not null"),
