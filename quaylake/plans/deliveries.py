@@ -40,7 +40,7 @@ from quaylake.functions.columns import line_amount
 from quaylake.operators.orders import flatten_order_lines
 from quaylake.operators.quality import RuleSet
 from quaylake.plans import gold, retail
-from quaylake.session import use_utc
+from quaylake.session import short_shuffles, use_utc
 from quaylake.sources.inbox import ITEMS_TYPE
 from quaylake.sources.tables import delete_folder
 
@@ -66,6 +66,8 @@ COMPACTED, UNCHANGED = "compacted", "unchanged"
 READERS = "reader string, run_no int"
 #: Up to so many changed rows, the other keys of a bucket are copied instead of being built anew.
 FEW_CHANGES = 1_000_000
+#: A load keeps its rows in many tables, so they are packed more tightly than by Spark's default.
+COMPRESSION = "zstd"
 
 CUSTOMER = ("customer_id bigint, customer_name string, date_of_birth date, email string, "
             "telephone string, created_date date")
@@ -257,12 +259,12 @@ class RetailTables:
         names = T.StructType.fromDDL(self.columns(table)).fieldNames()
         rows = rows.select(*names)
         if key is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             self.written.add(path)
             count = self.spark.read.schema(self.columns(table)).parquet(path).count()
             return [{"run": run, "bucket": None, "rows": count, "path": path}] if count else []
         (rows.withColumn("_bucket", self._bucket(key)).repartition("_bucket")
-         .write.partitionBy("_bucket").parquet(path))
+         .write.partitionBy("_bucket").parquet(path, compression=COMPRESSION))
         written = (self.spark.read.schema(f"{self.columns(table)}, _bucket int").parquet(path)
                    .groupBy("_bucket").count().collect())
         return [{"run": run, "bucket": row["_bucket"], "rows": row["count"],
@@ -414,7 +416,8 @@ class RetailTables:
                 return {"status": LOADED, "broken_rules": None, "rules": []} | steps[table]()
             return {"status": SKIPPED, "broken_rules": None, "rules": []}
         try:
-            with ThreadPoolExecutor() as pool:  # the jobs of one level share the cluster
+            # The jobs of one level share the cluster.
+            with short_shuffles(self.spark), ThreadPoolExecutor() as pool:
                 for level in _levels():
                     level = [table for table in level if table in self.names]
                     for table, outcome in zip(level, list(pool.map(step, level))):

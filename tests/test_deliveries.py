@@ -1,6 +1,7 @@
 """Runs of made-up deliveries: split, order, broken rows, stops and new columns."""
 
 import datetime as dt
+import glob
 import random
 
 import pytest
@@ -180,3 +181,15 @@ def test_a_small_delivery_builds_only_its_own_keys_anew(spark, monkeypatch):
     assert built == [{1, 2, 3}, {2}]
     found = tables.read("silver_addresses").orderBy("customer_id", "__START_AT").collect()
     assert [(row.customer_id, row["__END_AT"] is None) for row in found] == [(1, True), (2, False), (2, True), (3, True)]
+
+
+def test_load_holds_no_shuffled_rows_and_packs_its_tables(spark):
+    folder = spark.sparkContext.getConf().get("spark.local.dir", "/tmp")
+    held = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    tables = RetailTables(spark, new_run_dir(spark, "t_room"), buckets=2, only=["silver_customers"])
+    feeds, before = _feeds(spark, _rows(1)[0]), held()
+    tables.load("one", feeds)
+    assert not held() - before
+    for table in ("bronze_customers", "silver_customers_clean", "silver_customers"):
+        files = tables.read(table).inputFiles()
+        assert files and all(file.endswith(".zstd.parquet") for file in files)
